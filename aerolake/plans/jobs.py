@@ -13,9 +13,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.functions.timestamps import feed_range_text, parse_feed_time
 from aerolake.operators import dimensions as dims
-from aerolake.operators import marts, quality, views, wind
+from aerolake.operators import feed_reports, marts, quality, views, wind
+from aerolake.operators import feed_rows as fr
+from aerolake.operators import sources as sources_ops
+from aerolake.plans.staging import FeedStaging
 from aerolake.plans.star import StarSchema
+from aerolake.sources import catalogs, feed
 from aerolake.sources.tables import Tables
 from aerolake.warehouse import Warehouse, session_warehouse
 
@@ -197,3 +202,160 @@ def run_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     star = _star(spark, root)
     star.publish(_warehouse(spark, root, "run_quality_gate"), register_views=False)
     return quality.run_quality_gate(star.relations())
+
+
+# ------------------------------------------------------------------ feed side
+
+def _feed(spark: SparkSession, root: str) -> FeedStaging:
+    t = _tables(spark, root)
+    return FeedStaging(t.feed_payloads, t.source_config, t.catalog_responses)
+
+
+def read_monitoring_json(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed payload as list elements, or one row naming why it is unusable."""
+    return feed.read_monitoring_json(_tables(spark, root).feed_payloads)
+
+
+def _all_object_elements(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    parsed = feed.parse_payloads(t.feed_payloads).drop("payload")
+    return feed.explode_elements(parsed).filter(F.col("is_object"))
+
+
+def parse_localized_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Every object element's value text parsed with local number conventions."""
+    rows = fr.with_values(_all_object_elements(spark, root))
+    return rows.select("payload_id", "ordinal", "raw_value", "value_numeric",
+                       F.col("value_invalid").alias("is_invalid"))
+
+
+def parse_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Every object element's time parsed as local wall-clock time, and the
+    request's range as the feed expects it."""
+    rows = _all_object_elements(spark, root)
+    return rows.select("payload_id", "ordinal", parse_feed_time(F.col("measured")).alias("observed_at"),
+                       feed_range_text(F.col("fetch_start"), F.col("fetch_end")).alias("range_text"))
+
+
+def read_station_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return catalogs.read_station_catalog(_tables(spark, root).catalog_responses)
+
+
+def read_indicator_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return catalogs.read_indicator_catalog(_tables(spark, root).catalog_responses)
+
+
+def strip_html(spark: SparkSession, root: str) -> DataFrame:
+    return catalogs.strip_html_report(_tables(spark, root).catalog_responses)
+
+
+def indicator_codes(spark: SparkSession, root: str) -> DataFrame:
+    return catalogs.indicator_codes_report(_tables(spark, root).catalog_responses)
+
+
+def validate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """First validation failure of every element, and whether its payload is rejected.
+
+    Also writes the validation report: each rejected payload's error count and
+    first failures.
+    """
+    fs = _feed(spark, root)
+    report = fs.payload_checks.filter(F.col("n_invalid") > 0).select(
+        "payload_id", F.col("n_invalid").alias("error_count"),
+        F.col("first_invalid").alias("first_errors"))
+    _warehouse(spark, root, "validate_rows").replace("validation_report", report)
+    return fs.validated.select("payload_id", "ordinal", "error_kind", "error_count",
+                               "payload_rejected")
+
+
+def trim_to_window(spark: SparkSession, root: str) -> DataFrame:
+    fs = _feed(spark, root)
+    ok = fr.trim_label(fs.validated.filter(F.col("error_count") == 0))
+    return ok.select("payload_id", "ordinal", "observed_at", "trim_label")
+
+
+def lookup_indicator(spark: SparkSession, root: str) -> DataFrame:
+    fs = _feed(spark, root)
+    # 'found' is set exactly on elements without a validation error.
+    rows = fs.looked_up.filter(F.col("found").isNotNull())
+    return rows.select("payload_id", "ordinal", F.col("indicator_int").cast("int")
+                       .alias("indicator_id"), "found", "indicator_code", "indicator_name")
+
+
+def hour_occurrence(spark: SparkSession, root: str) -> DataFrame:
+    return _feed(spark, root).staged.select("payload_id", "ordinal", "local_hour_occurrence")
+
+
+def row_hash(spark: SparkSession, root: str) -> DataFrame:
+    return _feed(spark, root).staged.select("payload_id", "ordinal", "source_row_hash")
+
+
+def stage_payload_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Validated, trimmed, numbered and hashed rows of every accepted payload.
+
+    Rejected payloads go to the quarantine table with their reasons.
+    """
+    fs = _feed(spark, root)
+    _warehouse(spark, root, "stage_payload_rows").replace("quarantine", fs.rejections)
+    return fs.staged_rows()
+
+
+def payload_rejections(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine report of every payload that cannot be loaded."""
+    fs = _feed(spark, root)
+    stored = _warehouse(spark, root, "payload_rejections").replace("quarantine", fs.rejections)
+    return stored.select("payload_id", "source_key", "http_status", "reason", "error_count",
+                         "first_error_ordinals")
+
+
+def stitch_windows(spark: SparkSession, root: str) -> DataFrame:
+    """One row per natural key across all windows and split halves, last record winning."""
+    w = _feed(spark, root).winners()
+    return w.select("source_type", "station_id", "observed_at", "local_hour_occurrence",
+                    "indicator_code", "indicator_name", "value_numeric", "source_row_hash",
+                    "payload_id", "displaced")
+
+
+def dedup_last_wins(spark: SparkSession, root: str) -> DataFrame:
+    fs = _feed(spark, root)
+    return feed_reports.dedup_summary(fs.staged, fs.winners())
+
+
+def window_coverage(spark: SparkSession, root: str) -> DataFrame:
+    fs = _feed(spark, root)
+    return feed_reports.window_coverage(fs.with_source, fs.staged)
+
+
+def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    fs = _feed(spark, root)
+    return _run_summary(fs)
+
+
+def _run_summary(fs: FeedStaging) -> DataFrame:
+    coverage = feed_reports.window_coverage(fs.with_source, fs.staged)
+    dedup = feed_reports.dedup_summary(fs.staged, fs.winners())
+    return feed_reports.run_summary(fs.with_source, fs.rejections, fs.accepted_elements, dedup,
+                                    coverage)
+
+
+def detect_stagger(spark: SparkSession, root: str) -> DataFrame:
+    return feed_reports.detect_stagger(_feed(spark, root).validated)
+
+
+def repair_stagger(spark: SparkSession, root: str) -> DataFrame:
+    fs = _feed(spark, root)
+    stagger = feed_reports.detect_stagger(fs.validated)
+    return feed_reports.repair_stagger(fs.validated, stagger, fs.station_catalog)
+
+
+def filter_known_indicators(spark: SparkSession, root: str) -> DataFrame:
+    return feed_reports.filter_known_indicators(_feed(spark, root).elements)
+
+
+def resolve_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Configured sources resolved against the station catalog; fails when a
+    selected station is missing from it."""
+    fs = _feed(spark, root)
+    resolved = sources_ops.resolve_sources(fs.source_config, fs.station_catalog)
+    sources_ops.require_found(resolved)
+    return resolved
