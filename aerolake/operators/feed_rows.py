@@ -1,8 +1,9 @@
 """Feed elements: validation, window trimming, indicator lookup, occurrence
 numbering and row fingerprints.
 
-Work on one payload's elements is keyed by ``payload_id``. The elements are
-clustered by payload once (:func:`cluster_by_payload`), which satisfies every
+Work on one payload's elements is keyed by ``payload_id``. Payload rows are
+clustered by payload once (:func:`cluster_by_payload`) before they are
+exploded; the elements inherit that clustering, which satisfies every
 per-payload window that follows: error counts, unknown-indicator counts and
 occurrence numbering. A payload is one bounded fetch window, so no cluster can
 grow with the data however skewed the sources are.
@@ -32,8 +33,8 @@ NATURAL_KEY = ["source_type", "station_id", "observed_at", "indicator_code",
 PRECEDENCE = ["batch_seq", "fetch_start", "ordinal"]
 
 
-def cluster_by_payload(elements: DataFrame) -> DataFrame:
-    return elements.repartition("payload_id")
+def cluster_by_payload(payloads: DataFrame) -> DataFrame:
+    return payloads.repartition("payload_id")
 
 
 def with_values(elements: DataFrame) -> DataFrame:

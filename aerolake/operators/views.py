@@ -139,3 +139,21 @@ def pollen_season_summary(view: DataFrame) -> DataFrame:
                           F.col("_peak.v").alias("peak_value"),
                           F.date_from_unix_date(-F.col("_peak.d")).alias("peak_date"),
                           "mean_value")
+
+
+FLAT_HOURLY_COLUMNS = ["station_id", "observed_at", "date_value", "year_number", "month_number",
+                       "month_name", "day_number", "day_name", "day_of_week_number",
+                       "hour_number", "so2", "no2", "co", "o3", "pm10", "pm2_5", "temp", "wd10",
+                       "ws10", "wind_sector", "wind_sector_name", "month_short", "day_short"]
+
+
+def air_quality_hourly_flat(wide_max: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Flat hourly view: MAX-merged readings with datetime attributes and wind sector.
+
+    The flat datetime dimension is a function of the timestamp, so its
+    attributes are computed in place.
+    """
+    from aerolake.operators.dimensions import datetime_attributes
+    rows = wide_max.select("*", *datetime_attributes(F.col("observed_at")))
+    rows = assign_sectors(rows, sectors, "wd10", "wind_sector", "wind_sector_name")
+    return rows.select(*FLAT_HOURLY_COLUMNS)

@@ -8,16 +8,20 @@ the input folder and the job, and return what they stored.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.functions import calendar as cal
 from aerolake.functions.timestamps import feed_range_text, parse_feed_time
 from aerolake.operators import dimensions as dims
-from aerolake.operators import feed_reports, marts, quality, views, wind
+from aerolake.operators import feed_reports, marts, pivots, quality, ranges, reports, views, wind
+from aerolake.operators import watermarks as wms
 from aerolake.operators import feed_rows as fr
 from aerolake.operators import sources as sources_ops
+from aerolake.plans import status
 from aerolake.plans.staging import FeedStaging
 from aerolake.plans.star import StarSchema
 from aerolake.sources import catalogs, feed
@@ -25,6 +29,14 @@ from aerolake.sources.tables import Tables
 from aerolake.warehouse import Warehouse, session_warehouse
 
 
+# Defaults of the scheduled jobs: the open day, the run instant and backfill range.
+DEFAULT_TODAY = dt.date(2025, 12, 31)
+DEFAULT_RUN_INSTANT = dt.datetime(2025, 12, 31, 0, 15, tzinfo=dt.timezone.utc)
+DEFAULT_BACKFILL_START = dt.date(2025, 9, 1)
+DEFAULT_SOURCE_KEY_REQUESTS = ["air_quality_station_101, pollen_station_801",
+                               " air_quality_station_9999 ,,air_quality_station_101"]
+
+
 def _tables(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
@@ -276,8 +288,10 @@ def trim_to_window(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_indicator(spark: SparkSession, root: str) -> DataFrame:
     fs = _feed(spark, root)
-    # 'found' is set exactly on elements without a validation error.
-    rows = fs.looked_up.filter(F.col("found").isNotNull())
+    # 'found' is set exactly on elements without a validation error. Testing the
+    # payload's error count too keeps the test after the payload shuffle, where
+    # the element texts are already computed.
+    rows = fs.looked_up.filter(F.col("found").isNotNull() & (F.col("error_count") >= 0))
     return rows.select("payload_id", "ordinal", F.col("indicator_int").cast("int")
                        .alias("indicator_id"), "found", "indicator_code", "indicator_name")
 
@@ -359,3 +373,135 @@ def resolve_sources(spark: SparkSession, root: str) -> DataFrame:
     resolved = sources_ops.resolve_sources(fs.source_config, fs.station_catalog)
     sources_ops.require_found(resolved)
     return resolved
+
+
+# ------------------------------------------------------------------- reports
+
+def measurement_totals(spark: SparkSession, root: str) -> DataFrame:
+    return reports.measurement_totals(_tables(spark, root).measurements)
+
+
+def coverage_by_source(spark: SparkSession, root: str) -> DataFrame:
+    return reports.coverage_by_source(_tables(spark, root).measurements)
+
+
+def indicator_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return reports.indicator_completeness(_tables(spark, root).measurements)
+
+
+def completeness_top_k(spark: SparkSession, root: str) -> DataFrame:
+    return reports.completeness_top_k(_tables(spark, root).measurements)
+
+
+def watermark_listing(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    if not t.exists("watermarks"):
+        return spark.createDataFrame([], "pipeline_name string, watermark_date date, "
+                                         "updated_at timestamp")
+    return reports.watermark_listing(t.watermarks)
+
+
+def recent_runs(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    if not t.exists("ingestion_audit"):
+        return spark.createDataFrame([], ", ".join(
+            f"{c} {typ}" for c, typ in zip(reports.AUDIT_LISTING_COLUMNS, [
+                "bigint", "timestamp", "string", "string", "string", "int", "timestamp",
+                "timestamp", "int", "int", "int", "int", "string"])))
+    return reports.recent_runs(t.ingestion_audit)
+
+
+def warehouse_status(spark: SparkSession, root: str) -> DataFrame:
+    """Totals, coverage, completeness, recent runs and watermarks in one table."""
+    t = _tables(spark, root)
+    audit = t.ingestion_audit if t.exists("ingestion_audit") else None
+    wm = t.watermarks if t.exists("watermarks") else None
+    return status.warehouse_status(t.measurements, audit, wm)
+
+
+def sortable_labels(spark: SparkSession, root: str) -> DataFrame:
+    dates = _tables(spark, root).measurements.select(
+        F.to_date("observed_at").alias("observed_date")).distinct()
+    d = F.col("observed_date")
+    return dates.select("observed_date", cal.month_short_sorted(d).alias("month_short_sorted"),
+                        cal.day_short_sorted(d).alias("day_short_sorted"),
+                        cal.month_label(d).alias("month_label"), cal.day_label(d).alias("day_label"))
+
+
+def season_label(spark: SparkSession, root: str) -> DataFrame:
+    months = _tables(spark, root).measurements.select(
+        cal.month_name(F.to_date("observed_at")).alias("month_name")).distinct()
+    return months.select("month_name", cal.season(F.col("month_name")).alias("season"))
+
+
+# -------------------------------------------------------------------- pivots
+
+def pivot_last_wins(spark: SparkSession, root: str) -> DataFrame:
+    """Nine-column wide rows where the last reading in (time, occurrence) order wins."""
+    aq = _tables(spark, root).measurements.filter(F.col("source_type") == "air_quality")
+    return pivots.pivot_last_wins(aq, ["observed_at", "local_hour_occurrence"])
+
+
+def pivot_max(spark: SparkSession, root: str) -> DataFrame:
+    aq = _tables(spark, root).measurements.filter(F.col("source_type") == "air_quality")
+    return pivots.pivot_max(aq)
+
+
+def air_quality_hourly_flat(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    aq = t.measurements.filter(F.col("source_type") == "air_quality")
+    return views.air_quality_hourly_flat(pivots.pivot_max(aq), t.wind_sectors)
+
+
+# -------------------------------------------------------- ranges and cursors
+
+def date_chunks(spark: SparkSession, root: str) -> DataFrame:
+    """Each payload's fetch window cut into windows of at most 7 days."""
+    return ranges.date_chunks(_tables(spark, root).feed_payloads, "fetch_start", "fetch_end", 7,
+                              ["payload_id"])
+
+
+def guarded_windows(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return ranges.guarded_windows(t.source_config, t.excluded_dates, dt.date(2025, 10, 1),
+                                  dt.date(2025, 10, 31))
+
+
+def pad_windows(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return ranges.pad_windows(t.feed_payloads, t.source_config)
+
+
+def bisect_windows(spark: SparkSession, root: str) -> DataFrame:
+    failed = _tables(spark, root).feed_payloads.filter(F.col("http_status").between(500, 599))
+    return ranges.bisect_windows(failed)
+
+
+def backfill_windows(spark: SparkSession, root: str) -> DataFrame:
+    return ranges.backfill_windows(_tables(spark, root).source_config, DEFAULT_BACKFILL_START,
+                                   DEFAULT_TODAY, 30)
+
+
+def unknown_source_keys(spark: SparkSession, root: str) -> DataFrame:
+    requested = ranges.parse_source_keys(spark, DEFAULT_SOURCE_KEY_REQUESTS)
+    return ranges.unknown_source_keys(requested, _tables(spark, root).source_config)
+
+
+def resolve_watermarks(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return wms.resolve_watermarks(t.source_config, t.watermarks)
+
+
+def incremental_windows(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return wms.incremental_windows(wms.resolve_watermarks(t.source_config, t.watermarks),
+                                   DEFAULT_TODAY)
+
+
+def advance_watermarks(spark: SparkSession, root: str) -> DataFrame:
+    """Incremental advance of every source with work, as of the default day."""
+    t = _tables(spark, root)
+    windows = wms.incremental_windows(wms.resolve_watermarks(t.source_config, t.watermarks),
+                                      DEFAULT_TODAY)
+    return wms.advance_watermarks(t.watermarks, wms.incremental_candidates(windows),
+                                  "incremental", DEFAULT_RUN_INSTANT)

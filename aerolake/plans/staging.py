@@ -5,9 +5,9 @@ payloads, the configured sources and the catalog responses. Each property is
 one step; later steps reuse earlier ones, so a job asking for several outputs
 builds one plan.
 
-Payload-level work (source lookup, JSON parsing, exploding) needs no shuffle.
-Elements are then clustered by payload once for all per-payload windows; the
-natural-key de-duplication shuffles once more, by natural key.
+Payload rows are clustered by payload once, before parsing; exploding keeps
+that clustering, so every per-payload window over elements runs without a
+shuffle of elements. The natural-key de-duplication shuffles once, by key.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from aerolake.operators import feed_rows as fr
 from aerolake.operators.joins import broadcast_if_small
 from aerolake.sources.catalogs import read_indicator_catalog, read_station_catalog
-from aerolake.sources.feed import explode_elements, member_texts, parse_payloads
+from aerolake.sources.feed import explode_elements, parse_payloads
 
 STAGED_COLUMNS = ["payload_id", "batch_seq", "ordinal", "source_key", "source_type", "station_id",
                   "observed_at", "local_hour_occurrence", "indicator_id", "indicator_code",
@@ -63,15 +63,21 @@ class FeedStaging:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        """Configured payloads with their parse status."""
-        return parse_payloads(self.with_source.filter(F.col("configured")))
+        """Configured payloads with their parse status, hash-clustered by payload.
+
+        Payload rows are few and large; spreading them by payload_id before
+        parsing balances the parse work, and since exploding keeps each
+        payload's elements in its task, every later per-payload window and
+        grouping reuses this clustering instead of shuffling elements.
+        """
+        configured = self.with_source.filter(F.col("configured"))
+        return parse_payloads(fr.cluster_by_payload(configured))
 
     @cached_property
     def all_elements(self) -> DataFrame:
-        """Elements of configured payloads, clustered by payload; a payload that
-        is missing or not a JSON list keeps one row with ``ordinal`` null."""
-        exploded = explode_elements(self.parsed.drop("payload"), with_texts=False)
-        return member_texts(fr.cluster_by_payload(exploded))
+        """Elements of configured payloads; a payload that is missing or not a
+        JSON list keeps one row with ``ordinal`` null."""
+        return explode_elements(self.parsed.drop("payload"))
 
     @cached_property
     def elements(self) -> DataFrame:

@@ -30,21 +30,42 @@ def _is_big_integer(t: Column) -> Column:
     return t.rlike(r"^DECIMAL\((19|[2-9][0-9]),0\)$")
 
 
-def member_text(v: Column, t: Column | None = None, java_text: Column | None = None) -> Column:
+def decimal_float_text(v: Column, t: Column) -> Column:
+    """Python's float text of a JSON decimal literal held as a variant decimal.
+
+    The variant keeps the literal's digits without trailing zeros, which is
+    what Python prints for up to 15 significant digits between 1e-4 and 1e16;
+    a whole number gets '.0'.
+    """
+    text = v.cast("string")
+    return F.when(t.endswith(",0)"), F.concat(text, F.lit(".0"))).otherwise(text)
+
+
+def member_text(v: Column, t: Column | None = None, java_text: Column | None = None,
+                exact_floats: bool = True) -> Column:
     """Text of a JSON member as the feed's reader sees it.
 
     A string's content unchanged; an integer in decimal; any other number as
     Python prints the float; null or absent as null; objects, lists and
-    booleans as compact JSON. ``t`` is the member's :func:`variant_type` when
-    already computed.
+    booleans as compact JSON. ``t`` is the member's :func:`variant_type` and
+    ``java_text`` its double cast to string, when already computed. Without
+    ``exact_floats``, numbers outside Python's fixed-notation range keep
+    Spark's layout; that is enough for members that are only checked as
+    integers.
     """
     t = variant_type(v) if t is None else t
     integer = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | _is_big_integer(t)
+    d = F.try_variant_get(v, "$", "double")
+    plain_decimal = t.startswith("DECIMAL") & (F.abs(d) < 1e16) & \
+        ((F.abs(d) >= 1e-4) | (d == 0)) & (F.length(v.cast("string")) <= 16)
     floating = t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
+    java = d.cast("string") if java_text is None else java_text
+    other_float = python_float_text(d, java) if exact_floats else java
     return (F.when(v.isNull() | (t == "VOID"), F.lit(None).cast("string"))
             .when(t == "STRING", v.cast("string"))
             .when(integer, v.cast("string"))
-            .when(floating, python_float_text(v.cast("double"), java_text))
+            .when(plain_decimal, decimal_float_text(v, t))
+            .when(floating, other_float)
             .otherwise(F.to_json(v)))
 
 
@@ -83,33 +104,35 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 def explode_elements(parsed: DataFrame, with_texts: bool = True) -> DataFrame:
     """One row per list element (1-based ``ordinal``); failed payloads keep one row.
 
-    Adds ``is_object`` and each member's variant; with ``with_texts`` also the
-    member texts and integer values (see :func:`member_texts`). Jobs that
-    shuffle elements call :func:`member_texts` after the shuffle, which keeps
-    each generated code unit small.
+    Adds ``is_object`` and each member's variant and type, derived inside
+    ``transform`` before exploding so that every later expression refers to
+    plain fields. With ``with_texts`` also the member texts and integers (see
+    :func:`member_texts`); jobs that shuffle elements add those after the shuffle.
     """
-    exploded = parsed.select(
-        *[c for c in parsed.columns if c != "_elements"],
-        F.posexplode_outer("_elements").alias("_pos", "_element"))
+    def element_fields(x: Column, i: Column) -> Column:
+        obj = F.try_variant_get(x, "$", "map<string,variant>")
+        members = []
+        for m in MEMBERS:
+            v = obj.getItem(m)
+            members += [v.alias(f"_v_{m}"), variant_type(v).alias(f"_t_{m}")]
+        return F.struct((i + 1).cast("int").alias("ordinal"), obj.isNotNull().alias("is_object"),
+                        *members)
+
+    base = [c for c in parsed.columns if c != "_elements"]
+    exploded = parsed.select(*base, F.explode_outer(F.transform("_elements", element_fields))
+                             .alias("_e"))
     # A parsed empty list has no elements and so no rows.
-    exploded = exploded.filter(F.col("parse_error").isNotNull() | F.col("_pos").isNotNull())
-    obj = F.try_variant_get("_element", "$", "map<string,variant>")
-    out = exploded.withColumn("_obj", obj).withColumns({
-        "ordinal": (F.col("_pos") + 1).cast("int"),
-        "is_object": F.when(F.col("_pos").isNotNull(), obj.isNotNull()),
-    })
-    out = out.withColumns({f"_v_{m}": F.col("_obj").getItem(m) for m in MEMBERS})
-    out = out.drop("_pos", "_element", "_obj")
+    exploded = exploded.filter(F.col("parse_error").isNotNull() | F.col("_e").isNotNull())
+    out = exploded.select(*base, "_e.*")
     return member_texts(out) if with_texts else out
 
 
 def member_texts(elements: DataFrame) -> DataFrame:
     """Member texts, and station and indicator as integers (null unless integer texts)."""
-    # Each member's type and Java number text are computed once and reused.
-    out = elements.withColumns({f"_t_{m}": variant_type(F.col(f"_v_{m}")) for m in MEMBERS})
-    out = out.withColumns({f"_s_{m}": F.try_variant_get(F.col(f"_v_{m}"), "$", "double")
-                           .cast("string") for m in MEMBERS})
-    out = out.withColumns({m: member_text(F.col(f"_v_{m}"), F.col(f"_t_{m}"), F.col(f"_s_{m}"))
+    out = elements.withColumns({f"_s_{m}": F.try_variant_get(F.col(f"_v_{m}"), "$", "double")
+                                .cast("string") for m in MEMBERS})
+    out = out.withColumns({m: member_text(F.col(f"_v_{m}"), F.col(f"_t_{m}"), F.col(f"_s_{m}"),
+                                          exact_floats=(m == "value"))
                            for m in MEMBERS})
     out = out.withColumns({
         "station_int": member_integer(F.col("_v_station"), F.col("_t_station")),
