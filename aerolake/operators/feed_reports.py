@@ -26,9 +26,12 @@ WINDOW_KEY = ["batch_seq", "source_key", "requested_start", "requested_end"]
 
 
 def window_coverage(payloads_with_source: DataFrame, staged: DataFrame) -> DataFrame:
-    """Whether each requested window's stitched rows reach both of its ends."""
+    """Whether each requested window's stitched rows reach both of its ends.
+
+    Also carries the batch_id of each window's batch.
+    """
     windows = (payloads_with_source.filter(F.col("configured"))
-               .select(*WINDOW_KEY, "source_type").distinct())
+               .select(*WINDOW_KEY, "batch_id", "source_type").distinct())
     spans = staged.groupBy(*WINDOW_KEY).agg(F.min("observed_at").alias("first_observed_at"),
                                             F.max("observed_at").alias("last_observed_at"))
     out = windows.join(spans, WINDOW_KEY, "left")
@@ -43,7 +46,8 @@ def window_coverage(payloads_with_source: DataFrame, staged: DataFrame) -> DataF
               .when(miss_start, "missing_start")
               .when(miss_end, "missing_end")
               .otherwise("covered"))
-    return out.select(*WINDOW_KEY, "first_observed_at", "last_observed_at", status.alias("status"))
+    return out.select(*WINDOW_KEY, "first_observed_at", "last_observed_at", status.alias("status"),
+                      "batch_id")
 
 
 def span_days(start: str, end: str):
@@ -51,43 +55,47 @@ def span_days(start: str, end: str):
 
 
 def run_summary(payloads_with_source: DataFrame, rejections: DataFrame, accepted: DataFrame,
-                dedup: DataFrame, coverage: DataFrame) -> DataFrame:
-    """Per configured source: windows, failed and split fetches, rejected payloads,
-    rows read, kept and trimmed, duplicates and coverage warnings."""
+                dedup: DataFrame, coverage: DataFrame,
+                keys: list[str] | None = None) -> DataFrame:
+    """Per configured source (or per ``keys``, e.g. batch and source): windows,
+    failed and split fetches, rejected payloads, rows read, kept and trimmed,
+    duplicates and coverage warnings."""
+    keys = keys or ["source_key"]
     p = payloads_with_source.filter(F.col("configured"))
     fetch_days = span_days("fetch_start", "fetch_end")
     server_error = F.col("http_status").between(500, 599)
-    per_payload = p.groupBy("source_key").agg(
+    per_payload = p.groupBy(*keys).agg(
         F.count_distinct(F.struct("batch_seq", "requested_start", "requested_end"))
         .alias("windows_requested"),
         F.count_if(F.col("payload").isNull() & (fetch_days <= MIN_SPLIT_DAYS)).alias("failed_fetches"),
         F.count_if(server_error & (fetch_days > MIN_SPLIT_DAYS)).alias("split_events"))
     rejected = (rejections.filter(F.col("reason").isin("invalid_json", "not_list", "invalid_rows",
                                                        "unknown_indicator"))
-                .groupBy("source_key").agg(F.count(F.lit(1)).alias("rejected_payloads")))
-    rows = accepted.groupBy("source_key").agg(
+                .groupBy(*keys).agg(F.count(F.lit(1)).alias("rejected_payloads")))
+    rows = accepted.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col("trim_label") == "kept").alias("rows_kept"),
         F.count_if(F.col("trim_label") == "padding").alias("trimmed_from_padding"),
         F.count_if(F.col("trim_label") == "outside").alias("trimmed_out_of_window"))
-    dups = dedup.select("source_key", F.col("displaced").alias("duplicates"))
-    warnings = (coverage.filter(F.col("status") != "covered").groupBy("source_key")
+    dups = dedup.select(*keys, F.col("displaced").alias("duplicates"))
+    warnings = (coverage.filter(F.col("status") != "covered").groupBy(*keys)
                 .agg(F.count(F.lit(1)).alias("coverage_warnings")))
-    out = reduce(lambda a, b: a.join(b, "source_key", "left"),
+    out = reduce(lambda a, b: a.join(b, keys, "left"),
                  [per_payload, rejected, rows, dups, warnings])
     counts = ["windows_requested", "failed_fetches", "split_events", "rejected_payloads",
               "rows_read", "rows_kept", "trimmed_from_padding", "trimmed_out_of_window",
               "duplicates", "coverage_warnings"]
-    return out.select("source_key", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                                      for c in counts])
+    return out.select(*keys, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                               for c in counts])
 
 
-def dedup_summary(staged: DataFrame, winners: DataFrame) -> DataFrame:
-    """Per source: staged rows, distinct natural keys kept, and rows displaced."""
-    staged_n = staged.groupBy("source_key").agg(F.count(F.lit(1)).alias("staged_rows"))
-    kept = winners.groupBy("source_key").agg(F.count(F.lit(1)).alias("kept_rows"))
-    out = staged_n.join(kept, "source_key", "left")
-    return out.select("source_key", "staged_rows",
+def dedup_summary(staged: DataFrame, winners: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Per source (or ``keys``): staged rows, natural keys won, and rows displaced."""
+    keys = keys or ["source_key"]
+    staged_n = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("staged_rows"))
+    kept = winners.groupBy(*keys).agg(F.count(F.lit(1)).alias("kept_rows"))
+    out = staged_n.join(kept, keys, "left")
+    return out.select(*keys, "staged_rows",
                       F.coalesce("kept_rows", F.lit(0)).cast("long").alias("kept_rows"),
                       (F.col("staged_rows") - F.coalesce("kept_rows", F.lit(0))).alias("displaced"))
 

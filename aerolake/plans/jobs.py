@@ -21,7 +21,8 @@ from aerolake.operators import feed_reports, marts, pivots, quality, ranges, rep
 from aerolake.operators import watermarks as wms
 from aerolake.operators import feed_rows as fr
 from aerolake.operators import sources as sources_ops
-from aerolake.plans import status
+from aerolake.operators import store
+from aerolake.plans import loads, simple, status
 from aerolake.plans.staging import FeedStaging
 from aerolake.plans.star import StarSchema
 from aerolake.sources import catalogs, feed
@@ -33,6 +34,7 @@ from aerolake.warehouse import Warehouse, session_warehouse
 DEFAULT_TODAY = dt.date(2025, 12, 31)
 DEFAULT_RUN_INSTANT = dt.datetime(2025, 12, 31, 0, 15, tzinfo=dt.timezone.utc)
 DEFAULT_BACKFILL_START = dt.date(2025, 9, 1)
+DEFAULT_AUDIT_BATCH = "manual-audit"
 DEFAULT_SOURCE_KEY_REQUESTS = ["air_quality_station_101, pollen_station_801",
                                " air_quality_station_9999 ,,air_quality_station_101"]
 
@@ -318,6 +320,7 @@ def payload_rejections(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine report of every payload that cannot be loaded."""
     fs = _feed(spark, root)
     stored = _warehouse(spark, root, "payload_rejections").replace("quarantine", fs.rejections)
+    stored = stored.drop("batch_id")
     return stored.select("payload_id", "source_key", "http_status", "reason", "error_count",
                          "first_error_ordinals")
 
@@ -337,7 +340,8 @@ def dedup_last_wins(spark: SparkSession, root: str) -> DataFrame:
 
 def window_coverage(spark: SparkSession, root: str) -> DataFrame:
     fs = _feed(spark, root)
-    return feed_reports.window_coverage(fs.with_source, fs.staged)
+    cov = feed_reports.window_coverage(fs.with_source, fs.staged)
+    return cov.drop("batch_id")
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -505,3 +509,70 @@ def advance_watermarks(spark: SparkSession, root: str) -> DataFrame:
                                       DEFAULT_TODAY)
     return wms.advance_watermarks(t.watermarks, wms.incremental_candidates(windows),
                                   "incremental", DEFAULT_RUN_INSTANT)
+
+
+# --------------------------------------------------------------------- loads
+
+def _load_inputs(t: Tables) -> loads.LoadInputs:
+    return loads.LoadInputs(t.feed_payloads, t.source_config, t.catalog_responses,
+                            t.station_list, t.wind_sectors, t.watermarks)
+
+
+def _seeded_warehouse(spark: SparkSession, root: str, job: str) -> tuple[Tables, Warehouse]:
+    """The job's warehouse, holding the given measurement table as its current state."""
+    t = _tables(spark, root)
+    wh = _warehouse(spark, root, job)
+    store.MeasurementStore(wh).replace_all(t.measurements)
+    return t, wh
+
+
+def ingest_range(spark: SparkSession, root: str) -> DataFrame:
+    """Load every landed batch into the measurement table; audit and quarantine."""
+    t, wh = _seeded_warehouse(spark, root, "ingest_range")
+    return loads.ingest_range(_load_inputs(t), wh, DEFAULT_RUN_INSTANT)
+
+
+def ingest_dry_run(spark: SparkSession, root: str) -> DataFrame:
+    """Rows each source and code would load from every batch; writes nothing."""
+    t = _tables(spark, root)
+    return loads.ingest_range(_load_inputs(t), _warehouse(spark, root, "ingest_dry_run"),
+                              DEFAULT_RUN_INSTANT, dry_run=True)
+
+
+def incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """One scheduled hourly run as of the default day; returns the watermarks after it."""
+    t, wh = _seeded_warehouse(spark, root, "incremental_load")
+    return loads.incremental_load(_load_inputs(t), wh, DEFAULT_TODAY, DEFAULT_RUN_INSTANT)
+
+
+def backfill_load(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill from the default start to today in 30-day chunks; returns the watermarks."""
+    t, wh = _seeded_warehouse(spark, root, "backfill_load")
+    return loads.backfill_load(_load_inputs(t), wh, DEFAULT_BACKFILL_START, None, DEFAULT_TODAY,
+                               DEFAULT_RUN_INSTANT)
+
+
+def append_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Audit rows of a load over every landed payload, appended to the audit log."""
+    t = _tables(spark, root)
+    wh = _warehouse(spark, root, "append_audit")
+    existing = wh.replace("ingestion_audit", t.ingestion_audit)
+    fs = _feed(spark, root)
+    summary = _run_summary(fs)
+    window = (fs.with_source.filter(F.col("configured")).groupBy("source_key")
+              .agg(F.min("requested_start").alias("first_requested"),
+                   F.max("requested_end").alias("last_requested"),
+                   F.lit(None).cast("string").alias("warning_text")))
+    rows = store.audit_rows(summary, fs.source_config, DEFAULT_AUDIT_BATCH, DEFAULT_RUN_INSTANT,
+                            window)
+    new = store.append_new_audit(existing, rows)
+    return wh.append("ingestion_audit", new.select(*store.AUDIT_COLUMNS))
+
+
+def simple_station_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load every air-quality source the simple way into the wide hourly table."""
+    t = _tables(spark, root)
+    wh = _warehouse(spark, root, "simple_station_load")
+    station_catalog = catalogs.read_station_catalog(t.catalog_responses)
+    wide = simple.simple_wide_rows(t.feed_payloads, station_catalog, DEFAULT_RUN_INSTANT)
+    return wh.replace("air_quality_wide", wide)

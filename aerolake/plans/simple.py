@@ -49,7 +49,7 @@ def simple_station_rows(payloads: DataFrame, station_catalog: DataFrame,
     order = station_catalog.select("station_id", F.col("indicator_ids").alias("_order"))
     kept = kept.join(order, "station_id", "left")
     shift = F.when(F.col("_staggered"), F.coalesce(
-        F.array_position("_order", "indicator_id"), F.lit(0))).otherwise(F.lit(0))
+        F.array_position(F.col("_order"), F.col("indicator_id")), F.lit(0))).otherwise(F.lit(0))
     return kept.withColumn("observed_at", F.col("observed_at") - F.make_dt_interval(shift.cast("int")))
 
 

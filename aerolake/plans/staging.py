@@ -109,7 +109,8 @@ class FeedStaging:
 
     def winners(self) -> DataFrame:
         """Last staged record per natural key, by (batch_seq, fetch_start, ordinal)."""
-        carry = ["indicator_name", "value_numeric", "source_row_hash", "payload_id", "source_key"]
+        carry = ["indicator_name", "value_numeric", "source_row_hash", "payload_id", "source_key",
+                 "batch_id"]
         return fr.last_wins(self.staged, carry)
 
     @cached_property
@@ -123,7 +124,8 @@ class FeedStaging:
     @cached_property
     def rejections(self) -> DataFrame:
         """Every payload that does not load, with its reason and first failures."""
-        base = self.with_source.select("payload_id", "source_key", "http_status", "configured")
+        base = self.with_source.select("payload_id", "source_key", "http_status", "configured",
+                                       "batch_id")
         out = base.join(self.payload_checks, "payload_id", "left")
         reason = (F.when(~F.col("configured"), "unconfigured_source")
                   .when(F.col("parse_error").isNotNull(), F.col("parse_error"))
@@ -139,4 +141,4 @@ class FeedStaging:
             .otherwise(F.lit(0)).cast("long").alias("error_count"),
             F.when(invalid, F.col("first_invalid.ordinal")).when(unknown, F.col("first_unknown"))
             .otherwise(empty).alias("first_error_ordinals"),
-            F.when(invalid, F.col("first_invalid")).alias("first_errors"))
+            F.when(invalid, F.col("first_invalid")).alias("first_errors"), "batch_id")
