@@ -8,15 +8,22 @@ built-in column expressions.
 
 from __future__ import annotations
 
+import sys
+
 import html
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+# Executors run this module's functions; ship them with the task so that
+# workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Unicode-aware white space at either end, as Python's str.strip() removes it.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ from aerolake.operators import store
 from aerolake.plans import loads, simple, status
 from aerolake.plans.staging import FeedStaging
 from aerolake.plans.star import StarSchema
-from aerolake.sources import catalogs, feed
+from aerolake.streaming import ingest as ingest_stream
+from aerolake.sources import catalogs, feed, fetch, seeds
 from aerolake.sources.tables import Tables
 from aerolake.warehouse import Warehouse, session_warehouse
 
@@ -576,3 +578,44 @@ def simple_station_load(spark: SparkSession, root: str) -> DataFrame:
     station_catalog = catalogs.read_station_catalog(t.catalog_responses)
     wide = simple.simple_wide_rows(t.feed_payloads, station_catalog, DEFAULT_RUN_INSTANT)
     return wh.replace("air_quality_wide", wide)
+
+
+def stream_ingest_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Land the payloads as files, stream them into the measurement table in
+    micro-batches, and return the table afterwards."""
+    t, wh = _seeded_warehouse(spark, root, "stream_ingest_payloads")
+    run = uuid.uuid4().hex
+    landing = wh.path(f"_landing/{run}")
+    payloads = t.feed_payloads
+    payloads.repartition(4).write.mode("overwrite").parquet(landing)
+    ingest_stream.stream_ingest(spark, landing, payloads.schema, wh, t.source_config,
+                                t.catalog_responses, wh.path(f"_checkpoints/{run}"))
+    return store.MeasurementStore(wh).read()
+
+
+def fetch_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch each configured source's padded request windows and land the texts.
+
+    Requests are every landed payload's fetch window for a configured source;
+    the fetcher answers from those landed responses, written as files, so the
+    job runs without network access. Each request is retried on server errors.
+    """
+    t = _tables(spark, root)
+    wh = _warehouse(spark, root, "fetch_windows")
+    responses = wh.path(f"_responses/{uuid.uuid4().hex}")
+    fetch.land_responses(t.feed_payloads, responses)
+    requests = (t.feed_payloads.select("source_key", "fetch_start", "fetch_end").distinct()
+                .join(t.source_config.select("source_key", "station_id", "api_type"),
+                      "source_key"))
+    fetched = fetch.fetch_windows(requests, fetch.LandedResponseFetcher(responses),
+                                  backoff_base=0, max_parallel=8)
+    return wh.replace("landed_payloads", fetched)
+
+
+def scan_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export the station list as a headed CSV file and query it in place."""
+    t = _tables(spark, root)
+    wh = _warehouse(spark, root, "scan_csv")
+    path = wh.path("station_list_csv")
+    t.station_list.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    return seeds.scan_csv(spark, path)
