@@ -121,7 +121,7 @@ def repair_stagger(validated: DataFrame, stagger: DataFrame, station_catalog: Da
     shift = F.when(F.col("is_staggered"), position).otherwise(F.lit(0)).cast("int")
     rows = rows.withColumn("shift_hours", shift)
     return rows.select("payload_id", "ordinal",
-                       (F.col("observed_at") - F.make_dt_interval(F.col("shift_hours")))
+                       (F.col("observed_at") - F.make_dt_interval(F.lit(0), F.col("shift_hours")))
                        .alias("observed_at"), "shift_hours")
 
 

@@ -34,7 +34,14 @@ PRECEDENCE = ["batch_seq", "fetch_start", "ordinal"]
 
 
 def cluster_by_payload(payloads: DataFrame) -> DataFrame:
-    return payloads.repartition("payload_id")
+    """Hash-cluster payload rows by payload_id into the session's shuffle width.
+
+    The count is explicit so that adaptive execution does not merge the
+    partitions: payload rows are few bytes per unit of parsing work, so
+    merging by size would put all parsing into one task.
+    """
+    width = int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return payloads.repartition(width, "payload_id")
 
 
 def with_values(elements: DataFrame) -> DataFrame:
@@ -97,7 +104,7 @@ def payload_failures(checked: DataFrame) -> DataFrame:
 def in_window(source_type: Column, ts: Column, start: Column, end: Column) -> Column:
     """Hourly windows hold [start 00:00, end 23:00]; daily ones compare dates."""
     hourly = (ts >= start.cast("timestamp_ntz")) & \
-        (ts <= start.cast("timestamp_ntz") + F.make_dt_interval(F.datediff(end, start) * 24 + 23))
+        (ts <= end.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(23)))
     daily = F.to_date(ts).between(start, end)
     return F.when(source_type == AIR_QUALITY, hourly).otherwise(daily)
 

@@ -110,14 +110,18 @@ def ingest_range(inputs: LoadInputs, warehouse: Warehouse, load_instant,
     fs = _staging(inputs, payloads)
     if dry_run:
         return dry_run_counts(fs)
-    store = st.MeasurementStore(warehouse)
-    merged = store.upsert(winner_rows(fs), load_instant)
-    warehouse.append("quarantine", fs.rejections.withColumn(
-        "quarantined_at", F.lit(load_instant).cast("timestamp")))
-    audit = _audit(fs, load_instant)
-    if warehouse.exists("ingestion_audit"):
-        audit = st.append_new_audit(warehouse.read("ingestion_audit"), audit)
-    warehouse.append("ingestion_audit", audit)
+    fs.persist()
+    try:
+        store = st.MeasurementStore(warehouse)
+        merged = store.upsert(winner_rows(fs), load_instant)
+        warehouse.append("quarantine", fs.rejections.withColumn(
+            "quarantined_at", F.lit(load_instant).cast("timestamp")))
+        audit = _audit(fs, load_instant)
+        if warehouse.exists("ingestion_audit"):
+            audit = st.append_new_audit(warehouse.read("ingestion_audit"), audit)
+        warehouse.append("ingestion_audit", audit)
+    finally:
+        fs.unpersist()
     return merged
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.operators.feed_reports import DEFAULT_ALLOWED_INDICATORS
-from aerolake.operators.feed_rows import with_values
+from aerolake.operators.feed_rows import cluster_by_payload, with_values
 from aerolake.operators.pivots import WIDE_INDICATORS, pivot_last_wins
 from aerolake.sources.feed import explode_elements, parse_payloads
 
@@ -30,7 +30,7 @@ def simple_station_rows(payloads: DataFrame, station_catalog: DataFrame,
                                               "indicator_id int, indicator_code string"))
     aq = payloads.withColumn("station_id", F.regexp_extract("source_key", SOURCE_KEY_PATTERN, 1)
                              .try_cast("int")).filter(F.col("station_id").isNotNull())
-    parsed = parse_payloads(aq.repartition("payload_id"))
+    parsed = parse_payloads(cluster_by_payload(aq))
     parsed = parsed.filter(F.col("parse_error").isNull()).drop("payload")
     elements = with_values(explode_elements(parsed))
     elements = elements.withColumn("indicator_id", F.col("indicator_int").try_cast("int"))
@@ -50,7 +50,8 @@ def simple_station_rows(payloads: DataFrame, station_catalog: DataFrame,
     kept = kept.join(order, "station_id", "left")
     shift = F.when(F.col("_staggered"), F.coalesce(
         F.array_position(F.col("_order"), F.col("indicator_id")), F.lit(0))).otherwise(F.lit(0))
-    return kept.withColumn("observed_at", F.col("observed_at") - F.make_dt_interval(shift.cast("int")))
+    moved = F.col("observed_at") - F.make_dt_interval(F.lit(0), shift.cast("int"))
+    return kept.withColumn("observed_at", moved)
 
 
 def simple_wide_rows(payloads: DataFrame, station_catalog: DataFrame, loaded_at) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,11 +87,25 @@ class FeedStaging:
 
     @cached_property
     def validated(self) -> DataFrame:
-        return fr.validate(self.elements)
+        return fr.validate(self.all_elements).filter(F.col("ordinal").isNotNull())
+
+    @cached_property
+    def checked(self) -> DataFrame:
+        """Every element validated and looked up, plus one row per unparsable payload."""
+        return fr.lookup_indicators(fr.validate(self.all_elements), self.indicator_catalog)
 
     @cached_property
     def looked_up(self) -> DataFrame:
-        return fr.lookup_indicators(self.validated, self.indicator_catalog)
+        return self.checked.filter(F.col("ordinal").isNotNull())
+
+    def persist(self) -> "FeedStaging":
+        """Keep the checked elements (memory, spilling to disk) for jobs that
+        derive several outputs from one staging; lost blocks are recomputed."""
+        self.checked.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def unpersist(self) -> None:
+        self.checked.unpersist()
 
     @cached_property
     def accepted_elements(self) -> DataFrame:
@@ -118,8 +133,7 @@ class FeedStaging:
         """Per parsed payload: parse status, failing and unknown-id element counts
         and the first failing positions. Grouped on the payload clustering, so
         it adds no shuffle."""
-        checked = fr.lookup_indicators(fr.validate(self.all_elements), self.indicator_catalog)
-        return fr.payload_failures(checked)
+        return fr.payload_failures(self.checked)
 
     @cached_property
     def rejections(self) -> DataFrame:
