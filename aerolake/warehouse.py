@@ -92,7 +92,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(staging)
-        staged = self.spark.read.parquet(staging)
+        staged = self.spark.read.schema(df.schema).parquet(staging)
         out = staged.write.mode("overwrite")
         if partition_by:
             mode = "dynamic" if only_touched_partitions else "static"
