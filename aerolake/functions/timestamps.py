@@ -19,7 +19,8 @@ FEED_TIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{
 def parse_feed_time(text: Column) -> Column:
     """'yyyy-m-d h:m:s' (leading zeros optional) as timestamp_ntz, else null."""
     t = strip_space(F.coalesce(text, F.lit("")))
-    parts = [F.regexp_extract(t, FEED_TIME_PATTERN, i).try_cast("int") for i in range(1, 7)]
+    numbers = F.regexp_extract_all(t, F.lit("[0-9]+"), 0)
+    parts = [F.get(numbers, i).try_cast("int") for i in range(6)]
     built = F.try_make_timestamp_ntz(*parts)
     return F.when(t.rlike(FEED_TIME_PATTERN), built)
 

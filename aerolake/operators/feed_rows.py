@@ -1,11 +1,10 @@
 """Feed elements: validation, window trimming, indicator lookup, occurrence
 numbering and row fingerprints.
 
-Work on one payload's elements is keyed by ``payload_id``. Payload rows are
-clustered by payload once (:func:`cluster_by_payload`) before they are
-exploded; the elements inherit that clustering, which satisfies every
-per-payload window that follows: error counts, unknown-indicator counts and
-occurrence numbering. A payload is one bounded fetch window, so no cluster can
+Work on one payload's elements is keyed by ``payload_id``. Parsed elements
+are clustered by payload once (:func:`cluster_by_payload`), which satisfies
+every per-payload window that follows: error counts, unknown-indicator counts
+and occurrence numbering. A payload is one bounded fetch window, so no cluster can
 grow with the data however skewed the sources are.
 """
 
@@ -33,15 +32,26 @@ NATURAL_KEY = ["source_type", "station_id", "observed_at", "indicator_code",
 PRECEDENCE = ["batch_seq", "fetch_start", "ordinal"]
 
 
-def cluster_by_payload(payloads: DataFrame) -> DataFrame:
-    """Hash-cluster payload rows by payload_id into the session's shuffle width.
+def _width(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_payloads(payloads: DataFrame) -> DataFrame:
+    """Spread payload rows over the session's parallelism when the input has
+    fewer partitions (a few large files), so parsing runs in many tasks."""
+    width = max(_width(payloads), payloads.sparkSession.sparkContext.defaultParallelism)
+    if payloads.rdd.getNumPartitions() >= width:
+        return payloads
+    return payloads.repartition(width)
+
+
+def cluster_by_payload(rows: DataFrame) -> DataFrame:
+    """Hash-cluster rows by payload_id into the session's shuffle width.
 
     The count is explicit so that adaptive execution does not merge the
-    partitions: payload rows are few bytes per unit of parsing work, so
-    merging by size would put all parsing into one task.
+    partitions by size: elements are small rows carrying a lot of work.
     """
-    width = int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return payloads.repartition(width, "payload_id")
+    return rows.repartition(_width(rows), "payload_id")
 
 
 def with_values(elements: DataFrame) -> DataFrame:

@@ -222,6 +222,22 @@ def run_quality_gate(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ feed side
 
+def _stored(spark: SparkSession, root: str, job: str, fs: FeedStaging, build) -> DataFrame:
+    """Build a result from several outputs of one staging with the parsed
+    elements kept for the duration, store it, and return the stored rows.
+
+    The branches of such a job prune different columns, so they would not
+    share one parse; keeping the checked elements parses the payloads once,
+    and storing the result cuts the lineage before they are released.
+    """
+    wh = _warehouse(spark, root, job)
+    fs.persist()
+    try:
+        return wh.replace(job, build(fs))
+    finally:
+        fs.unpersist()
+
+
 def _feed(spark: SparkSession, root: str) -> FeedStaging:
     t = _tables(spark, root)
     return FeedStaging(t.feed_payloads, t.source_config, t.catalog_responses)
@@ -276,12 +292,16 @@ def validate_rows(spark: SparkSession, root: str) -> DataFrame:
     first failures.
     """
     fs = _feed(spark, root)
-    report = fs.payload_checks.filter(F.col("n_invalid") > 0).select(
-        "payload_id", F.col("n_invalid").alias("error_count"),
-        F.col("first_invalid").alias("first_errors"))
-    _warehouse(spark, root, "validate_rows").replace("validation_report", report)
-    return fs.validated.select("payload_id", "ordinal", "error_kind", "error_count",
-                               "payload_rejected")
+    wh = _warehouse(spark, root, "validate_rows")
+
+    def build(fs: FeedStaging) -> DataFrame:
+        report = fs.payload_checks.filter(F.col("n_invalid") > 0).select(
+            "payload_id", F.col("n_invalid").alias("error_count"),
+            F.col("first_invalid").alias("first_errors"))
+        wh.replace("validation_report", report)
+        return fs.validated.select("payload_id", "ordinal", "error_kind", "error_count",
+                                   "payload_rejected")
+    return _stored(spark, root, "validate_rows", fs, build)
 
 
 def trim_to_window(spark: SparkSession, root: str) -> DataFrame:
@@ -313,9 +333,13 @@ def stage_payload_rows(spark: SparkSession, root: str) -> DataFrame:
 
     Rejected payloads go to the quarantine table with their reasons.
     """
-    fs = _feed(spark, root)
-    _warehouse(spark, root, "stage_payload_rows").replace("quarantine", fs.rejections)
-    return fs.staged_rows()
+    fs = _feed(spark, root).persist()
+    wh = _warehouse(spark, root, "stage_payload_rows")
+    try:
+        wh.replace("quarantine", fs.rejections)
+        return wh.replace("staged_rows", fs.staged_rows())
+    finally:
+        fs.unpersist()
 
 
 def payload_rejections(spark: SparkSession, root: str) -> DataFrame:
@@ -336,8 +360,8 @@ def stitch_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_last_wins(spark: SparkSession, root: str) -> DataFrame:
-    fs = _feed(spark, root)
-    return feed_reports.dedup_summary(fs.staged, fs.winners())
+    return _stored(spark, root, "dedup_last_wins", _feed(spark, root),
+                   lambda fs: feed_reports.dedup_summary(fs.staged, fs.winners()))
 
 
 def window_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -347,8 +371,7 @@ def window_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
-    fs = _feed(spark, root)
-    return _run_summary(fs)
+    return _stored(spark, root, "run_summary", _feed(spark, root), _run_summary)
 
 
 def _run_summary(fs: FeedStaging) -> DataFrame:
@@ -363,9 +386,10 @@ def detect_stagger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repair_stagger(spark: SparkSession, root: str) -> DataFrame:
-    fs = _feed(spark, root)
-    stagger = feed_reports.detect_stagger(fs.validated)
-    return feed_reports.repair_stagger(fs.validated, stagger, fs.station_catalog)
+    def build(fs: FeedStaging) -> DataFrame:
+        stagger = feed_reports.detect_stagger(fs.validated)
+        return feed_reports.repair_stagger(fs.validated, stagger, fs.station_catalog)
+    return _stored(spark, root, "repair_stagger", _feed(spark, root), build)
 
 
 def filter_known_indicators(spark: SparkSession, root: str) -> DataFrame:
@@ -560,7 +584,7 @@ def append_audit(spark: SparkSession, root: str) -> DataFrame:
     wh = _warehouse(spark, root, "append_audit")
     existing = wh.replace("ingestion_audit", t.ingestion_audit)
     fs = _feed(spark, root)
-    summary = _run_summary(fs)
+    summary = _stored(spark, root, "append_audit_summary", fs, _run_summary)
     window = (fs.with_source.filter(F.col("configured")).groupBy("source_key")
               .agg(F.min("requested_start").alias("first_requested"),
                    F.max("requested_end").alias("last_requested"),

@@ -79,9 +79,9 @@ def _audit(fs: FeedStaging, created_at) -> DataFrame:
                                       F.col("rejected_payloads").cast("string"),
                                       F.lit(", failed fetches: "),
                                       F.col("failed_fetches").cast("string")))
-    warning = F.when(F.col("coverage_warnings") > 0, F.concat(
-        F.lit("coverage warnings: "), F.col("coverage_warnings").cast("string"), F.lit(" | "),
-        F.coalesce("warning_text", F.lit(""))))
+    warning = F.when(F.col("coverage_warnings") > 0, F.concat_ws(
+        " | ", F.concat(F.lit("coverage warnings: "), F.col("coverage_warnings").cast("string")),
+        F.col("warning_text")))
     rows = rows.withColumn("status", status)
     return rows.select(
         F.xxhash64("batch_id", "source_key", "status").alias("ingestion_audit_id"),

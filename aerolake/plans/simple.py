@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.operators.feed_reports import DEFAULT_ALLOWED_INDICATORS
-from aerolake.operators.feed_rows import cluster_by_payload, with_values
+from aerolake.operators.feed_rows import cluster_by_payload, spread_payloads, with_values
 from aerolake.operators.pivots import WIDE_INDICATORS, pivot_last_wins
 from aerolake.sources.feed import explode_elements, parse_payloads
 
@@ -30,9 +30,9 @@ def simple_station_rows(payloads: DataFrame, station_catalog: DataFrame,
                                               "indicator_id int, indicator_code string"))
     aq = payloads.withColumn("station_id", F.regexp_extract("source_key", SOURCE_KEY_PATTERN, 1)
                              .try_cast("int")).filter(F.col("station_id").isNotNull())
-    parsed = parse_payloads(cluster_by_payload(aq))
+    parsed = parse_payloads(spread_payloads(aq))
     parsed = parsed.filter(F.col("parse_error").isNull()).drop("payload")
-    elements = with_values(explode_elements(parsed))
+    elements = with_values(cluster_by_payload(explode_elements(parsed)))
     elements = elements.withColumn("indicator_id", F.col("indicator_int").try_cast("int"))
     known = elements.join(allow, "indicator_id", "left").withColumn(
         "_kept", F.col("is_object") & F.col("indicator_code").isNotNull())

@@ -5,9 +5,10 @@ payloads, the configured sources and the catalog responses. Each property is
 one step; later steps reuse earlier ones, so a job asking for several outputs
 builds one plan.
 
-Payload rows are clustered by payload once, before parsing; exploding keeps
-that clustering, so every per-payload window over elements runs without a
-shuffle of elements. The natural-key de-duplication shuffles once, by key.
+Parsed elements are clustered by payload once; every per-payload window
+reuses that clustering, and every output of a job derives from the same
+exchange, so payloads are parsed once per job. The natural-key
+de-duplication shuffles once more, by key.
 """
 
 from __future__ import annotations
@@ -64,40 +65,44 @@ class FeedStaging:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        """Configured payloads with their parse status, hash-clustered by payload.
+        """Configured payloads with their parse status.
 
-        Payload rows are few and large; spreading them by payload_id before
-        parsing balances the parse work, and since exploding keeps each
-        payload's elements in its task, every later per-payload window and
-        grouping reuses this clustering instead of shuffling elements.
+        Payload rows are few and large; when the input has fewer partitions
+        than the session's parallelism they are spread first, so parsing is
+        not confined to a handful of tasks.
         """
         configured = self.with_source.filter(F.col("configured"))
-        return parse_payloads(fr.cluster_by_payload(configured))
+        return parse_payloads(fr.spread_payloads(configured))
 
     @cached_property
     def all_elements(self) -> DataFrame:
-        """Elements of configured payloads; a payload that is missing or not a
-        JSON list keeps one row with ``ordinal`` null."""
-        return explode_elements(self.parsed.drop("payload"))
+        """Elements of configured payloads, clustered by payload; a payload that
+        is missing or not a JSON list keeps one row with ``ordinal`` null.
+
+        Every later step derives from this one exchange, so within a job the
+        payloads are parsed once and the shuffle output is reused by all
+        branches; the per-payload windows need no further shuffle.
+        """
+        return fr.cluster_by_payload(explode_elements(self.parsed.drop("payload")))
 
     @cached_property
     def elements(self) -> DataFrame:
         """Elements of configured payloads that parse as a JSON list."""
         return self.all_elements.filter(F.col("ordinal").isNotNull())
 
-    @cached_property
-    def validated(self) -> DataFrame:
-        return fr.validate(self.all_elements).filter(F.col("ordinal").isNotNull())
-
     @cached_property
     def checked(self) -> DataFrame:
         """Every element validated and looked up, plus one row per unparsable payload."""
         return fr.lookup_indicators(fr.validate(self.all_elements), self.indicator_catalog)
 
     @cached_property
-    def looked_up(self) -> DataFrame:
+    def validated(self) -> DataFrame:
         return self.checked.filter(F.col("ordinal").isNotNull())
 
+    @cached_property
+    def looked_up(self) -> DataFrame:
+        return self.validated
+
     def persist(self) -> "FeedStaging":
         """Keep the checked elements (memory, spilling to disk) for jobs that
         derive several outputs from one staging; lost blocks are recomputed."""
