@@ -37,6 +37,18 @@ def _delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def _clustered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Rebalance rows by the partition columns before a partitioned write.
+
+    Each table partition is then written by few tasks (few files), while
+    adaptive execution still splits a skewed partition over several tasks and
+    merges small ones.
+    """
+    if not partition_by:
+        return df
+    return df.hint("rebalance", *partition_by)
+
+
 def session_warehouse(spark: SparkSession, namespace: str) -> "Warehouse":
     """Warehouse for ``namespace`` under the session's configured root."""
     root = spark.conf.get(WAREHOUSE_CONF, None)
@@ -67,7 +79,7 @@ class Warehouse:
 
         ``df`` must not read the table it replaces; use :meth:`rewrite` then.
         """
-        writer = df.write.mode("overwrite")
+        writer = _clustered(df, partition_by).write.mode("overwrite")
         if partition_by:
             # Whole-table replacement even when the session defaults to dynamic overwrite.
             writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
@@ -88,7 +100,7 @@ class Warehouse:
         they are.
         """
         staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
-        writer = df.write.mode("overwrite")
+        writer = _clustered(df, partition_by).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(staging)
@@ -102,7 +114,7 @@ class Warehouse:
         return self.read_as(name, df)
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        writer = df.write.mode("append")
+        writer = _clustered(df, partition_by).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))

@@ -35,7 +35,7 @@ def test_upsert_is_idempotent_and_scoped(spark, tmp_path):
     st = store.MeasurementStore(wh)
     st.replace_all(_rows(spark, [(jan, 1, 5.0), (mar, 1, 7.0)]))
     march_dir = tmp_path / "wh" / "measurements" / "source_type=air_quality" / \
-        "observed_month=2025-03-01"
+        "observed_day=2025-03-05"
     before = sorted(os.listdir(march_dir))
     batch = _rows(spark, [(jan, 1, None), (jan, 2, 6.0)]).drop("extracted_at")
     once = sorted(map(tuple, st.upsert(batch, T1).collect()), key=str)
@@ -43,7 +43,7 @@ def test_upsert_is_idempotent_and_scoped(spark, tmp_path):
     assert once == twice
     vals = {(r[2], r[3]): r[6] for r in once}
     assert vals == {(jan, 1): None, (jan, 2): 6.0, (mar, 1): 7.0}
-    # The March partition was not touched by a January batch.
+    # The March day was not touched by a January batch.
     assert sorted(os.listdir(march_dir)) == before
 
 
