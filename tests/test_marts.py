@@ -86,11 +86,10 @@ def test_wind_sectors(spark):
     got = {r.i: r.sector_code for r in wind.assign_sectors(df, sectors, "v").collect()}
     assert [got[i] for i in range(len(values))] == ["N", "N", "N", "N", "N", "N", "NE", "NW",
                                                     None, None]
-    bucketed = {r.i: r.sector_code for r in wind._assign_by_buckets(
-        df, sectors.select(F.col("min_degree").alias("_lo"), F.col("max_degree").alias("_hi"),
-                           F.col("wraps_around").alias("_wraps"), "sector_code", "sector_name"),
-        "v").collect()}
-    assert bucketed == got
+    nan = spark.createDataFrame([(0, float("nan")), (1, float("inf")), (2, float("-inf"))],
+                                "i int, v double")
+    assert {r.i: r.sector_code for r in wind.assign_sectors(nan, sectors, "v").collect()} == {
+        0: "N", 1: "N", 2: "N"}
 
 
 def test_canonical_indicator_names(spark):
