@@ -233,7 +233,7 @@ def _stored(spark: SparkSession, root: str, job: str, fs: FeedStaging, build) ->
     wh = _warehouse(spark, root, job)
     fs.persist()
     try:
-        return wh.replace(job, build(fs))
+        return wh.stash(job, build(fs))
     finally:
         fs.unpersist()
 

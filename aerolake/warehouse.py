@@ -49,21 +49,38 @@ def _clustered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
     return df.hint("rebalance", *partition_by)
 
 
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The shared folder the cluster names for checkpoints, if any."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    return spark.sparkContext._jsc.sc().getCheckpointDir().getOrElse(None) if hasattr(
+        spark.sparkContext, "_jsc") else None
+
+
 def session_warehouse(spark: SparkSession, namespace: str) -> "Warehouse":
-    """Warehouse for ``namespace`` under the session's configured root."""
+    """Warehouse for ``namespace`` under the session's configured root.
+
+    Intermediate tables that only cut lineage go under the session's
+    checkpoint folder when one is configured.
+    """
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if not root:
         base = spark.conf.get("spark.sql.warehouse.dir")
         root = base.rstrip("/") + "/aerolake"
-    return Warehouse(spark, f"{root.rstrip('/')}/{namespace.strip('/')}")
+    ns = namespace.strip("/")
+    checkpoints = checkpoint_root(spark)
+    scratch = f"{checkpoints.rstrip('/')}/aerolake/{ns}" if checkpoints else None
+    return Warehouse(spark, f"{root.rstrip('/')}/{ns}", scratch)
 
 
 class Warehouse:
     """A folder of Parquet tables written by the jobs."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, scratch_root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.scratch_root = (scratch_root or f"{self.root}/_scratch").rstrip("/")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -99,7 +116,7 @@ class Warehouse:
         partitions present in ``df`` are replaced and all others stay as
         they are.
         """
-        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
+        staging = f"{self.scratch_root}/_staging/{name}-{uuid.uuid4().hex}"
         writer = _clustered(df, partition_by).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -113,6 +130,13 @@ class Warehouse:
         _delete_own(self.spark, staging)
         return self.read_as(name, df)
 
+    def stash(self, name: str, df: DataFrame) -> DataFrame:
+        """Write an intermediate result to the scratch folder and read it back,
+        cutting its lineage; each call uses a new folder."""
+        path = f"{self.scratch_root}/{name}-{uuid.uuid4().hex}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         writer = _clustered(df, partition_by).write.mode("append")
         if partition_by:
