@@ -25,7 +25,7 @@ from aerolake.operators import sources as sources_ops
 from aerolake.operators import store
 from aerolake.plans import loads, simple, status
 from aerolake.plans.staging import FeedStaging
-from aerolake.plans.star import StarSchema
+from aerolake.plans.star import FACT_PARTITION, StarSchema
 from aerolake.streaming import ingest as ingest_stream
 from aerolake.sources import catalogs, feed, fetch, seeds
 from aerolake.sources.tables import Tables
@@ -89,11 +89,7 @@ def fct_air_quality_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the hourly air-quality fact."""
     fact = marts.hourly_enriched(_staged(spark, root))
     wh = _warehouse(spark, root, "fct_air_quality_hourly")
-    stored = wh.replace("fct_air_quality_hourly",
-                        fact.withColumn("observed_month",
-                                        F.date_trunc("month", "observed_date").cast("date")),
-                        partition_by=["observed_month"])
-    return stored.drop("observed_month")
+    return wh.replace("fct_air_quality_hourly", fact, partition_by=[FACT_PARTITION])
 
 
 def pivot_hourly_slots(spark: SparkSession, root: str) -> DataFrame:
@@ -110,11 +106,7 @@ def fct_pollen_daily(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the daily pollen fact."""
     daily = marts.pollen_daily(_staged(spark, root))
     wh = _warehouse(spark, root, "fct_pollen_daily")
-    stored = wh.replace("fct_pollen_daily",
-                        daily.withColumn("observed_month",
-                                         F.date_trunc("month", "observed_date").cast("date")),
-                        partition_by=["observed_month"])
-    return stored.drop("observed_month")
+    return wh.replace("fct_pollen_daily", daily, partition_by=[FACT_PARTITION])
 
 
 def dim_indicator(spark: SparkSession, root: str) -> DataFrame:
@@ -545,9 +537,11 @@ def _load_inputs(t: Tables) -> loads.LoadInputs:
 
 
 def _seeded_warehouse(spark: SparkSession, root: str, job: str) -> tuple[Tables, Warehouse]:
-    """The job's warehouse, holding the given measurement table as its current state."""
+    """A new warehouse for one run of a load job, holding the given measurement
+    table as its current state (each run gets its own folder, so runs never
+    see each other's tables)."""
     t = _tables(spark, root)
-    wh = _warehouse(spark, root, job)
+    wh = _warehouse(spark, root, f"{job}/{uuid.uuid4().hex}")
     store.MeasurementStore(wh).replace_all(t.measurements)
     return t, wh
 
@@ -581,7 +575,7 @@ def backfill_load(spark: SparkSession, root: str) -> DataFrame:
 def append_audit(spark: SparkSession, root: str) -> DataFrame:
     """Audit rows of a load over every landed payload, appended to the audit log."""
     t = _tables(spark, root)
-    wh = _warehouse(spark, root, "append_audit")
+    wh = _warehouse(spark, root, f"append_audit/{uuid.uuid4().hex}")
     existing = wh.replace("ingestion_audit", t.ingestion_audit)
     fs = _feed(spark, root)
     summary = _stored(spark, root, "append_audit_summary", fs, _run_summary)

@@ -101,7 +101,11 @@ def ingest_range(inputs: LoadInputs, warehouse: Warehouse, load_instant,
                  batch_seqs: list[int] | None = None,
                  payload_filter=None, dry_run: bool = False) -> DataFrame:
     """Load the chosen payloads into the measurement table; return the table after
-    the load (or, on a dry run, the per-source and code counts, writing nothing)."""
+    the load (or, on a dry run, the per-source and code counts, writing nothing).
+
+    The local days the load touched are recorded in the ``touched_days`` table,
+    so marts can be rebuilt for those days only.
+    """
     payloads = inputs.feed_payloads
     if batch_seqs is not None:
         payloads = payloads.filter(F.col("batch_seq").isin(list(batch_seqs)))
@@ -113,7 +117,10 @@ def ingest_range(inputs: LoadInputs, warehouse: Warehouse, load_instant,
     fs.persist()
     try:
         store = st.MeasurementStore(warehouse)
-        merged = store.upsert(winner_rows(fs), load_instant)
+        winners = warehouse.stash("winners", winner_rows(fs))
+        warehouse.replace("touched_days", winners.select(
+            F.to_date("observed_at").alias("observed_date")).distinct())
+        merged = store.upsert(winners, load_instant)
         warehouse.append("quarantine", fs.rejections.withColumn(
             "quarantined_at", F.lit(load_instant).cast("timestamp")))
         audit = _audit(fs, load_instant)
@@ -126,10 +133,12 @@ def ingest_range(inputs: LoadInputs, warehouse: Warehouse, load_instant,
 
 
 def _publish_and_check(inputs: LoadInputs, warehouse: Warehouse) -> bool:
-    """Rebuild the marts from the stored measurements and run every check."""
+    """Rebuild the marts from the stored measurements (facts only for the days
+    the load touched) and run every check."""
     store = st.MeasurementStore(warehouse)
-    star = StarSchema(store.read(), inputs.station_list, inputs.wind_sectors)
-    star.publish(warehouse, register_views=False)
+    star = StarSchema(store.read_partitioned(), inputs.station_list, inputs.wind_sectors)
+    touched = warehouse.read("touched_days") if warehouse.exists("touched_days") else None
+    star.publish(warehouse, register_views=False, touched_days=touched)
     gate = quality.run_quality_gate(star.relations())
     warehouse.replace("quality_gate", gate)
     return bool(warehouse.read("quality_gate").agg(F.bool_and("passed")).first()[0])

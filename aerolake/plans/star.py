@@ -23,8 +23,10 @@ VIEWS = ["stage_measurements", "hourly_enriched", "pivot_hourly_slots", "pollen_
          "air_quality_hourly", "pollen_daily_view", "measurements_long",
          "measurements_long_alias"]
 
-# Partition layout of the written facts: by calendar month of the reading.
-FACT_PARTITION = "observed_month"
+# Partition layout of the written facts: by local day of the reading. Every
+# fact row depends only on readings of its own day, so a load can rebuild just
+# the days it touched.
+FACT_PARTITION = "observed_date"
 
 
 class StarSchema:
@@ -112,17 +114,33 @@ class StarSchema:
         out.update({n: getattr(self, n) for n in names})
         return out
 
-    def publish(self, warehouse: Warehouse, register_views: bool = True) -> DataFrame:
-        """Write the seven tables, expose the eight views, and count every relation."""
+    def publish(self, warehouse: Warehouse, register_views: bool = True,
+                touched_days: DataFrame | None = None) -> DataFrame:
+        """Write the seven tables, expose the eight views, and count every relation.
+
+        With ``touched_days`` (a frame of ``observed_date``), the facts are
+        rebuilt only for those days from the readings of those days, and only
+        their partitions are replaced; dimensions are always rebuilt whole.
+        """
+        days_star = None
+        if touched_days is not None:
+            days = F.broadcast(touched_days.select("observed_date").distinct())
+            # A raw table carrying its day partition column is pruned to those days.
+            day_col = (self.raw["observed_day"] if "observed_day" in self.raw.columns
+                       else F.to_date(self.raw["observed_at"]))
+            day_raw = self.raw.join(days, day_col == days["observed_date"], "left_semi")
+            days_star = StarSchema(day_raw, self.station_list, self.wind_sectors)
         for name in TABLES:
-            df = getattr(self, name)
             if name.startswith("fct_"):
-                stored = warehouse.replace(
-                    name, df.withColumn(FACT_PARTITION, F.date_trunc("month", "observed_date")
-                                        .cast("date")), partition_by=[FACT_PARTITION])
-                self._tables[name] = stored.drop(FACT_PARTITION)
+                df = getattr(self, name) if days_star is None else getattr(days_star, name)
+                if days_star is None or not warehouse.exists(name):
+                    stored = warehouse.replace(name, df, partition_by=[FACT_PARTITION])
+                else:
+                    stored = warehouse.rewrite(name, df, partition_by=[FACT_PARTITION],
+                                               only_touched_partitions=True)
+                self._tables[name] = stored
             else:
-                self._tables[name] = warehouse.replace(name, df)
+                self._tables[name] = warehouse.replace(name, getattr(self, name))
         if register_views:
             for name in VIEWS:
                 getattr(self, name).createOrReplaceTempView(name)

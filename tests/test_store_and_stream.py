@@ -122,3 +122,30 @@ def test_stream_matches_batch_across_restart(spark, tmp_path):
     audit = stream_wh.read("ingestion_audit").count()
     stream.stream_ingest(spark, landing, schema, stream_wh, sources, catalog, checkpoint)
     assert stream_wh.read("ingestion_audit").count() == audit
+
+
+def test_publishing_touched_days_equals_full_rebuild(spark, tmp_path):
+    from aerolake.plans.star import StarSchema
+    stations = spark.createDataFrame(
+        [("air_quality:8", "air_quality", 8, "Eight", None, "URBAN", None, True)],
+        "station_key string, source_type string, station_id int, station_name string, "
+        "city_name string, station_type string, station_code string, is_default_station boolean")
+    sectors = spark.createDataFrame([(1, "N", "North", 337.5, 22.5, True)],
+                                    "sector_id int, sector_code string, sector_name string, "
+                                    "min_degree double, max_degree double, wraps_around boolean")
+    days = [dt.datetime(2025, 1, d, h) for d in (1, 2, 3) for h in range(24)]
+    wh = Warehouse(spark, str(tmp_path / "inc"))
+    st = store.MeasurementStore(wh)
+    st.replace_all(_rows(spark, [(ts, 1, float(ts.hour)) for ts in days]))
+    StarSchema(st.read_partitioned(), stations, sectors).publish(wh, register_views=False)
+    batch = _rows(spark, [(dt.datetime(2025, 1, 2, 5), 1, None),
+                          (dt.datetime(2025, 1, 2, 5), 2, 1.0)]).drop("extracted_at")
+    st.upsert(batch, T1)
+    touched = spark.createDataFrame([(dt.date(2025, 1, 2),)], "observed_date date")
+    inc = StarSchema(st.read_partitioned(), stations, sectors)
+    inc.publish(wh, register_views=False, touched_days=touched)
+    full = StarSchema(st.read(), stations, sectors)
+    for name in ("fct_air_quality_hourly", "fct_pollen_daily"):
+        got = sorted(map(tuple, wh.read_as(name, getattr(full, name)).collect()), key=str)
+        want = sorted(map(tuple, getattr(full, name).collect()), key=str)
+        assert got == want
