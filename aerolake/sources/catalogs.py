@@ -17,9 +17,11 @@ from aerolake.sources.feed import member_integer, member_text, variant_type
 _LIST_OR_EMPTY = "array<variant>"
 
 
-def _responses(catalog: DataFrame, endpoint: str) -> DataFrame:
-    return (catalog.filter((F.col("endpoint") == endpoint) & (F.col("http_status") == 200))
-            .withColumn("_doc", F.try_parse_json(F.regexp_replace("body", "^﻿", ""))))
+def _responses(catalog: DataFrame, endpoint: str, only_ok: bool = True) -> DataFrame:
+    rows = catalog.filter(F.col("endpoint") == endpoint)
+    if only_ok:
+        rows = rows.filter(F.col("http_status") == 200)
+    return rows.withColumn("_doc", F.try_parse_json(F.regexp_replace("body", "^﻿", "")))
 
 
 def _blank_to(c: Column, fallback: Column) -> Column:
@@ -69,13 +71,13 @@ def read_station_catalog(catalog: DataFrame) -> DataFrame:
                          "s.indicator_ids")
 
 
-def indicator_items(catalog: DataFrame) -> DataFrame:
+def indicator_items(catalog: DataFrame, only_ok: bool = True) -> DataFrame:
     """Object items of every indicator catalog list, with raw name and formula.
 
     Item fields are derived inside ``transform`` before exploding, so later
     filters on them compare plain fields.
     """
-    docs = _responses(catalog, "indicator")
+    docs = _responses(catalog, "indicator", only_ok)
     items = F.coalesce(F.try_variant_get("_doc", "$", _LIST_OR_EMPTY), F.array())
 
     def item_fields(x: Column, i: Column) -> Column:
@@ -95,8 +97,9 @@ def indicator_items(catalog: DataFrame) -> DataFrame:
 
 
 def strip_html_report(catalog: DataFrame) -> DataFrame:
-    """Every name and formula of every indicator item, raw and cleaned."""
-    items = indicator_items(catalog)
+    """Every name and formula of every indicator item, raw and cleaned, whatever
+    the response status."""
+    items = indicator_items(catalog, only_ok=False)
     fields = items.select("response_id", "position", F.explode(F.array(
         F.struct(F.lit("name").alias("field"), F.col("name").alias("raw")),
         F.struct(F.lit("formula").alias("field"), F.col("formula").alias("raw")))).alias("f"))
