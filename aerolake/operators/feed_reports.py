@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolake.operators.feed_rows import in_window
 
 # The single-station loader's allow-list: indicator id -> code.
 DEFAULT_ALLOWED_INDICATORS = {7: "pm10", 8: "pm2_5", 11: "co", 12: "no2", 13: "so2", 14: "o3",

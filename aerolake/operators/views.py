@@ -9,11 +9,11 @@ indicator names are looked up with left joins on small dimensions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions import calendar as cal
-from aerolake.operators.dimensions import hour_label
+from aerolake.operators.dimensions import datetime_attributes, hour_label
 from aerolake.operators.marts import POLLEN
 from aerolake.operators.wind import assign_sectors
 
@@ -32,10 +32,10 @@ AIR_QUALITY_HOURLY_COLUMNS = [
 
 
 def _with_calendar(df: DataFrame, date_col: str = "observed_date") -> DataFrame:
-    attrs = [c for c in cal.date_attributes(F.col(date_col))]
+    """Add the date dimension's calendar columns, computed from the date itself."""
     names = ["date_key", "date_value", *CALENDAR_COLUMNS]
-    keep = {n: a for n, a in zip(names, attrs) if n in CALENDAR_COLUMNS}
-    return df.withColumns(keep)
+    attrs = dict(zip(names, cal.date_attributes(F.col(date_col))))
+    return df.withColumns({n: attrs[n] for n in CALENDAR_COLUMNS})
 
 
 def _stations(dim_station: DataFrame) -> DataFrame:
@@ -153,7 +153,6 @@ def air_quality_hourly_flat(wide_max: DataFrame, sectors: DataFrame) -> DataFram
     The flat datetime dimension is a function of the timestamp, so its
     attributes are computed in place.
     """
-    from aerolake.operators.dimensions import datetime_attributes
     rows = wide_max.select("*", *datetime_attributes(F.col("observed_at")))
     rows = assign_sectors(rows, sectors, "wd10", "wind_sector", "wind_sector_name")
     return rows.select(*FLAT_HOURLY_COLUMNS)

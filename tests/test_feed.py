@@ -9,7 +9,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from aerolake.plans.staging import FeedStaging
 from aerolake.sources.feed import read_monitoring_json
