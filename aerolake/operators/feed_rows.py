@@ -33,16 +33,18 @@ PRECEDENCE = ["batch_seq", "fetch_start", "ordinal"]
 
 
 def _width(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Partitions for payload work: the shuffle width, capped at four tasks per core."""
+    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(shuffle, 4 * df.sparkSession.sparkContext.defaultParallelism))
 
 
 def spread_payloads(payloads: DataFrame) -> DataFrame:
-    """Spread payload rows over the session's parallelism when the input has
-    fewer partitions (a few large files), so parsing runs in many tasks."""
-    width = max(_width(payloads), payloads.sparkSession.sparkContext.defaultParallelism)
-    if payloads.rdd.getNumPartitions() >= width:
+    """Spread payload rows over the cluster when the input has fewer partitions
+    than cores (a few large files), so parsing runs in many tasks."""
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() >= cores:
         return payloads
-    return payloads.repartition(width)
+    return payloads.repartition(_width(payloads))
 
 
 def cluster_by_payload(rows: DataFrame) -> DataFrame:
