@@ -125,10 +125,13 @@ def air_quality_staged(staged: DataFrame) -> DataFrame:
 
 def daily_series_stats(staged: DataFrame) -> DataFrame:
     """Rows and distinct clock hours per air-quality station, indicator and day."""
+    # A day has at most 24 clock hours, so a set per group is bounded and, unlike
+    # a distinct count, aggregates partially with a single shuffle.
     stats = (air_quality_staged(staged)
              .groupBy(*DAY_KEYS)
              .agg(F.count(F.lit(1)).alias("measurements_in_day"),
-                  F.countDistinct("observed_clock_hour").alias("distinct_clock_hours_in_day")))
+                  F.size(F.collect_set("observed_clock_hour")).cast("long")
+                  .alias("distinct_clock_hours_in_day")))
     return with_expectations(stats).select(
         *DAY_KEYS, "measurements_in_day", "distinct_clock_hours_in_day",
         "expected_measurements_in_day", "expected_distinct_clock_hours_in_day",

@@ -130,9 +130,12 @@ def pollen_season_summary(view: DataFrame) -> DataFrame:
     # Highest value first, then the earliest date: one aggregate, no self-join.
     peak = F.max(F.when(value.isNotNull(),
                         F.struct(value.alias("v"), (-F.unix_date("observed_date")).alias("d"))))
+    # A season has at most 92 days, so day sets are bounded and need no extra
+    # shuffle for the distinct counts.
     grouped = rows.groupBy(*keys).agg(
-        F.countDistinct("observed_date").alias("days_reported"),
-        F.countDistinct(F.when(value.isNotNull(), F.col("observed_date"))).alias("days_with_value"),
+        F.size(F.collect_set("observed_date")).cast("long").alias("days_reported"),
+        F.size(F.collect_set(F.when(value.isNotNull(), F.col("observed_date")))).cast("long")
+        .alias("days_with_value"),
         peak.alias("_peak"),
         F.avg(value).alias("mean_value"))
     return grouped.select(*keys, "days_reported", "days_with_value",
