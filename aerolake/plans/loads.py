@@ -132,20 +132,28 @@ def ingest_range(inputs: LoadInputs, warehouse: Warehouse, load_instant,
     return merged
 
 
-def _publish_and_check(inputs: LoadInputs, warehouse: Warehouse) -> bool:
+def _publish_and_check(inputs: LoadInputs, warehouse: Warehouse, gate_scope: str = "all") -> bool:
     """Rebuild the marts from the stored measurements (facts only for the days
-    the load touched) and run every check."""
+    the load touched) and run every check.
+
+    ``gate_scope`` 'all' checks the whole warehouse; 'touched' checks the raw
+    table and the facts only on the days the load touched (dimensions whole),
+    which keeps an hourly run's checks in proportion to the hour's data.
+    """
+    if gate_scope not in ("all", "touched"):
+        raise ValueError(f"unknown gate scope {gate_scope!r}")
     store = st.MeasurementStore(warehouse)
     star = StarSchema(store.read_partitioned(), inputs.station_list, inputs.wind_sectors)
     touched = warehouse.read("touched_days") if warehouse.exists("touched_days") else None
     star.publish(warehouse, register_views=False, touched_days=touched)
-    gate = quality.run_quality_gate(star.relations())
+    checked = star.for_days(touched) if gate_scope == "touched" and touched is not None else star
+    gate = quality.run_quality_gate(checked.relations())
     warehouse.replace("quality_gate", gate)
     return bool(warehouse.read("quality_gate").agg(F.bool_and("passed")).first()[0])
 
 
 def incremental_load(inputs: LoadInputs, warehouse: Warehouse, today: dt.date, run_instant,
-                     max_days: int = wms.DEFAULT_MAX_DAYS) -> DataFrame:
+                     max_days: int = wms.DEFAULT_MAX_DAYS, gate_scope: str = "all") -> DataFrame:
     """Plan, load, rebuild, check, and only then advance the watermarks."""
     resolved = wms.resolve_watermarks(inputs.source_config, inputs.watermarks)
     windows = wms.incremental_windows(resolved, today, max_days)
@@ -155,7 +163,7 @@ def incremental_load(inputs: LoadInputs, warehouse: Warehouse, today: dt.date, r
         & (F.col("requested_end") <= F.col("to_date"))).drop("from_date", "to_date")
     loaded = LoadInputs(payloads, inputs.source_config, inputs.catalog_responses)
     ingest_range(loaded, warehouse, run_instant)
-    if not _publish_and_check(inputs, warehouse):
+    if not _publish_and_check(inputs, warehouse, gate_scope):
         return inputs.watermarks
     advanced = wms.advance_watermarks(inputs.watermarks, wms.incremental_candidates(windows),
                                       "incremental", run_instant)

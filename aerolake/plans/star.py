@@ -106,6 +106,25 @@ class StarSchema:
     def measurements_long_alias(self) -> DataFrame:
         return self.measurements_long
 
+    def for_days(self, days: DataFrame) -> "StarSchema":
+        """The same schema seen through the given local days only.
+
+        Dimensions stay whole; the raw table and the stored facts are pruned
+        to the days' partitions, so checks over the result cost in proportion
+        to those days. Every fact row and every grain key belongs to one day.
+        """
+        days = F.broadcast(days.select("observed_date").distinct())
+        day_col = (self.raw["observed_day"] if "observed_day" in self.raw.columns
+                   else F.to_date(self.raw["observed_at"]))
+        scoped = StarSchema(self.raw.join(days, day_col == days["observed_date"], "left_semi"),
+                            self.station_list, self.wind_sectors)
+        for name in TABLES:
+            table = getattr(self, name)
+            if name.startswith("fct_"):
+                table = table.join(days, FACT_PARTITION, "left_semi")
+            scoped._tables[name] = table
+        return scoped
+
     def relations(self) -> dict[str, DataFrame]:
         """Every relation the quality checks read, by name (raw is the raw table)."""
         names = ["stage_measurements", *TABLES, "air_quality_hourly", "pollen_daily_view",

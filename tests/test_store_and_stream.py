@@ -149,3 +149,28 @@ def test_publishing_touched_days_equals_full_rebuild(spark, tmp_path):
         got = sorted(map(tuple, wh.read_as(name, getattr(full, name)).collect()), key=str)
         want = sorted(map(tuple, getattr(full, name).collect()), key=str)
         assert got == want
+
+
+def test_day_scoped_relations_cover_only_those_days(spark, tmp_path):
+    from aerolake.operators import quality
+    from aerolake.plans.star import StarSchema
+    stations = spark.createDataFrame(
+        [("air_quality:8", "air_quality", 8, "Eight", None, "URBAN", None, True)],
+        "station_key string, source_type string, station_id int, station_name string, "
+        "city_name string, station_type string, station_code string, is_default_station boolean")
+    sectors = spark.createDataFrame([(1, "N", "North", 337.5, 22.5, True)],
+                                    "sector_id int, sector_code string, sector_name string, "
+                                    "min_degree double, max_degree double, wraps_around boolean")
+    rows = [(dt.datetime(2025, 1, d, h), 1, 1.0) for d in (1, 2) for h in range(24)]
+    # A half-hour reading on day 1 repeats a clock hour: a grain violation of the fact.
+    rows.append((dt.datetime(2025, 1, 1, 5, 30), 1, 2.0))
+    wh = Warehouse(spark, str(tmp_path / "scoped"))
+    st = store.MeasurementStore(wh)
+    st.replace_all(_rows(spark, rows))
+    star = StarSchema(st.read_partitioned(), stations, sectors)
+    star.publish(wh, register_views=False)
+    day2 = spark.createDataFrame([(dt.date(2025, 1, 2),)], "observed_date date")
+    day1 = spark.createDataFrame([(dt.date(2025, 1, 1),)], "observed_date date")
+    assert quality.check_grain(star.for_days(day2).relations()).count() == 0
+    assert quality.check_grain(star.for_days(day1).relations()).count() == 1
+    assert star.for_days(day2).relations()["fct_air_quality_hourly"].count() == 24
