@@ -146,3 +146,35 @@ def test_station_catalog_last_feature_wins(spark, catalog):
     rows = read_station_catalog(catalog).collect()
     assert [(r.station_id, r.station_name, r.indicator_ids) for r in rows] == [
         (8, "Tartu", [21, 23, 66])]
+
+
+def test_window_coverage_and_run_summary(spark, sources, catalog):
+    from aerolake.operators import feed_reports
+    full = [_elem(f"2026-03-{d} {h:02d}:00:00", "1") for d in (10, 11) for h in range(24)]
+    late = [_elem(f"2026-03-11 {h:02d}:00:00", "1") for h in range(5, 24)]
+    rows = [
+        # A covered window, then a second window starting late; one failed nine-day
+        # fetch (split) and one failed short fetch (final).
+        _payload("ok", "air_quality_station_8", (D(2026, 3, 10), D(2026, 3, 11)),
+                 (D(2026, 3, 9), D(2026, 3, 12)), json.dumps(full), batch_seq=1),
+        _payload("late", "air_quality_station_8", (D(2026, 3, 11), D(2026, 3, 11)),
+                 (D(2026, 3, 10), D(2026, 3, 12)), json.dumps(late), batch_seq=2),
+        _payload("split", "air_quality_station_8", (D(2026, 3, 1), D(2026, 3, 7)),
+                 (D(2026, 2, 28), D(2026, 3, 8)), None, batch_seq=3, status=503),
+        _payload("short", "air_quality_station_8", (D(2026, 3, 1), D(2026, 3, 1)),
+                 (D(2026, 2, 28), D(2026, 3, 2)), None, batch_seq=4, status=500),
+        _payload("bad", "air_quality_station_8", (D(2026, 3, 1), D(2026, 3, 1)),
+                 (D(2026, 2, 28), D(2026, 3, 2)), "[1,", batch_seq=5),
+    ]
+    fs = _staging(spark, rows, sources, catalog)
+    cov = {r.batch_seq: r.status
+           for r in feed_reports.window_coverage(fs.with_source, fs.staged).collect()}
+    assert cov == {1: "covered", 2: "missing_start", 3: "no_rows", 4: "no_rows", 5: "no_rows"}
+    dedup = feed_reports.dedup_summary(fs.staged, fs.winners())
+    summary = feed_reports.run_summary(fs.with_source, fs.rejections, fs.accepted_elements,
+                                       dedup, feed_reports.window_coverage(fs.with_source,
+                                                                           fs.staged)).first()
+    assert summary.windows_requested == 5 and summary.split_events == 1
+    assert summary.failed_fetches == 1 and summary.rejected_payloads == 1
+    assert summary.rows_read == 48 + 19 and summary.rows_kept == 48 + 19
+    assert summary.duplicates == 19 and summary.coverage_warnings == 4
