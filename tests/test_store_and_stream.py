@@ -174,3 +174,27 @@ def test_day_scoped_relations_cover_only_those_days(spark, tmp_path):
     assert quality.check_grain(star.for_days(day2).relations()).count() == 0
     assert quality.check_grain(star.for_days(day1).relations()).count() == 1
     assert star.for_days(day2).relations()["fct_air_quality_hourly"].count() == 24
+
+
+def test_audit_rows_are_deterministic_and_appended_once(spark):
+    summary = spark.createDataFrame(
+        [("s1", 2, 0, 1, 1, 30, 20, 5, 5, 3, 0), ("s2", 1, 0, 0, 0, 10, 10, 0, 0, 0, 2)],
+        "source_key string, windows_requested long, failed_fetches long, split_events long, "
+        "rejected_payloads long, rows_read long, rows_kept long, trimmed_from_padding long, "
+        "trimmed_out_of_window long, duplicates long, coverage_warnings long")
+    sources = spark.createDataFrame([("s1", "air_quality", 1), ("s2", "pollen", 2)],
+                                    "source_key string, source_type string, station_id int")
+    window = spark.createDataFrame([("s1", dt.date(2026, 3, 1), dt.date(2026, 3, 2), None),
+                                    ("s2", dt.date(2026, 3, 1), dt.date(2026, 3, 1), "late")],
+                                   "source_key string, first_requested date, "
+                                   "last_requested date, warning_text string")
+    rows = store.audit_rows(summary, sources, "batch-1", T1, window)
+    got = {r.source_key: r for r in rows.collect()}
+    assert got["s1"].status == "failed"
+    assert got["s1"].message == "rejected payloads: 1, failed fetches: 0"
+    assert got["s2"].status == "success" and got["s2"].message.startswith("coverage warnings: 2")
+    assert got["s1"].window_end == dt.datetime(2026, 3, 2, 23, 59, 59, 999999)
+    again = {r.source_key: r.ingestion_audit_id for r in
+             store.audit_rows(summary, sources, "batch-1", T1, window).collect()}
+    assert again == {k: v.ingestion_audit_id for k, v in got.items()}
+    assert store.append_new_audit(rows, rows).count() == 0
