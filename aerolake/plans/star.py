@@ -151,11 +151,13 @@ class StarSchema:
             days_star = StarSchema(day_raw, self.station_list, self.wind_sectors)
         for name in TABLES:
             if name.startswith("fct_"):
-                df = getattr(self, name) if days_star is None else getattr(days_star, name)
                 if days_star is None or not warehouse.exists(name):
-                    stored = warehouse.replace(name, df, partition_by=[FACT_PARTITION])
+                    # No earlier fact to patch: build it whole.
+                    stored = warehouse.replace(name, getattr(self, name),
+                                               partition_by=[FACT_PARTITION])
                 else:
-                    stored = warehouse.rewrite(name, df, partition_by=[FACT_PARTITION],
+                    stored = warehouse.rewrite(name, getattr(days_star, name),
+                                               partition_by=[FACT_PARTITION],
                                                only_touched_partitions=True)
                 self._tables[name] = stored
             else:

@@ -198,3 +198,21 @@ def test_audit_rows_are_deterministic_and_appended_once(spark):
              store.audit_rows(summary, sources, "batch-1", T1, window).collect()}
     assert again == {k: v.ingestion_audit_id for k, v in got.items()}
     assert store.append_new_audit(rows, rows).count() == 0
+
+
+def test_first_publish_with_touched_days_builds_whole_facts(spark, tmp_path):
+    from aerolake.plans.star import StarSchema
+    stations = spark.createDataFrame(
+        [("air_quality:8", "air_quality", 8, "Eight", None, "URBAN", None, True)],
+        "station_key string, source_type string, station_id int, station_name string, "
+        "city_name string, station_type string, station_code string, is_default_station boolean")
+    sectors = spark.createDataFrame([(1, "N", "North", 337.5, 22.5, True)],
+                                    "sector_id int, sector_code string, sector_name string, "
+                                    "min_degree double, max_degree double, wraps_around boolean")
+    wh = Warehouse(spark, str(tmp_path / "first"))
+    st = store.MeasurementStore(wh)
+    st.replace_all(_rows(spark, [(dt.datetime(2025, 1, d, 3), 1, 1.0) for d in (1, 2, 3)]))
+    touched = spark.createDataFrame([(dt.date(2025, 1, 2),)], "observed_date date")
+    star = StarSchema(st.read_partitioned(), stations, sectors)
+    star.publish(wh, register_views=False, touched_days=touched)
+    assert star.fct_air_quality_hourly.count() == 3
