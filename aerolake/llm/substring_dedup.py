@@ -19,7 +19,7 @@ from aerolake.llm.workspace import Workspace
 WINDOW = 35
 GRAM = 8
 # Counters in each of the sketch's two rows, for every counted gram of the corpus.
-COUNTERS_PER_GRAM = 8
+COUNTERS_PER_GRAM = 64
 
 
 def _reduce_span(values: np.ndarray, span: int, pick: np.ufunc) -> np.ndarray:
@@ -102,12 +102,12 @@ def repeated_grams(work: Workspace, rows: DataFrame, window: int) -> DataFrame:
     total = found.agg(F.coalesce(F.sum(F.size("grams")), F.lit(0))).first()[0]
     width = max(1024, COUNTERS_PER_GRAM * total)
     each = found.select("row_key", F.explode("grams").alias("gram"))
-    sketch = (each.select(F.explode(F.array(*_cells(F.col("gram"), width))).alias("cell"))
-              .groupBy("cell").count().where("count > 1").select("cell"))
+    # Written out, so that the joins below may split a gram that very many rows share.
+    sketch = work.table(each.select(F.explode(F.array(*_cells(F.col("gram"), width))).alias("cell"))
+                        .groupBy("cell").count().where("count > 1").select("cell"))
     first, second = _cells(F.col("gram"), width)
-    return work.table(
-        each.withColumn("cell", first).join(sketch, "cell", "left_semi")
-        .withColumn("cell", second).join(sketch, "cell", "left_semi")
+    return work.result(
+        each.join(sketch, first == sketch["cell"], "left_semi").join(sketch, second == sketch["cell"], "left_semi")
         .groupBy("row_key").agg(F.collect_set("gram").alias("grams")))
 
 
@@ -124,7 +124,7 @@ def _lone_windows(rows: DataFrame, grams: DataFrame, window: int) -> DataFrame:
                 "row_key": batch.column("row_key").take(pa.array(owner)), "first": first.view(np.int64),
                 "second": second.astype(np.int32), "start": (starts - windows.words.bounds[owner]).astype(np.int32)})
 
-    hashed = rows.join(grams, "row_key").select("row_key", "text", "grams").mapInArrow(
+    hashed = rows.join(grams, "row_key").mapInArrow(
         hash_windows, "row_key long, first long, second int, start int")
     return (hashed.groupBy("first", "second")
             .agg(F.count("*").alias("n"), F.min("row_key").alias("row_key"), F.min("start").alias("start"))
@@ -159,10 +159,9 @@ def _matched(docs: DataFrame, window: int, carried: Column) -> DataFrame:
     """``text`` and ``carried`` of every row, with what :func:`_covered` needs."""
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text", carried)
     with Workspace(docs.sparkSession) as work:
-        plain = rows.select("row_key", "text")
-        grams = repeated_grams(work, plain, window)
-        marks = work.result(grams.join(_lone_windows(plain, grams, window), "row_key", "left"))
-    return rows.join(marks, "row_key", "left")
+        grams = repeated_grams(work, rows, window)
+    # Both joins take the same columns of ``rows``, so Spark shuffles the texts once for the two.
+    return rows.join(grams, "row_key", "left").join(_lone_windows(rows, grams, window), "row_key", "left")
 
 
 def measure_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
