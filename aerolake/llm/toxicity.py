@@ -78,7 +78,7 @@ class ToxicityModel:
         return self.regression.tails(np.log1p(self.counts(words)) @ self.regression.weights)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> ToxicityModel:
     """Learn from labelled documents, at most about ``per_class`` toxic and as many clean ones.
 
     The labels tell toxic from clean only. Severity comes from the texts:
