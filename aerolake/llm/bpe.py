@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from aerolake.llm.token_ids import PLAIN_WORD, TokenIds, spelled
-from aerolake.llm.words import text_slices
+from aerolake.llm.words import map_batches, text_slices
 
 WORD_END = "</w>"
 # In the automaton, the last character of a word is written this far up in Unicode.
@@ -165,5 +165,4 @@ def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                 "decoded_sha256": [hashlib.sha256(codec.decode(x)).hexdigest() for x in own]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return map_batches(docs.select("doc_id", "text"), run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")

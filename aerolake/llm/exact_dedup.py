@@ -12,6 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.llm.words import map_batches
 from aerolake.llm.workspace import Workspace
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -93,8 +94,7 @@ def group_duplicates(docs: DataFrame) -> DataFrame:
         order = [F.substring("norm", 1, PREFIX_CHARS), F.xxhash64("norm")]
         ranged = keyed.repartitionByRange(*order, F.col("doc_id").asc_nulls_last())
         runs = work.table(
-            ranged.sortWithinPartitions(*order, "norm", F.col("doc_id").asc_nulls_last())
-            .mapInArrow(_runs, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, keep_id "
+            map_batches(ranged.sortWithinPartitions(*order, "norm", F.col("doc_id").asc_nulls_last()), _runs, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, keep_id "
                         f"{docs.schema['doc_id'].dataType.simpleString()}, group_size long, lead boolean, "
                         "edge boolean, part int, text_sha256 string"))
         pieces = runs.where("edge").groupBy("text_sha256").agg(

@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from aerolake.llm.samples import class_sample
-from aerolake.llm.words import Words, split_words, text_slices
+from aerolake.llm.words import Words, map_batches, split_words, text_slices
 
 UNKNOWN = "und"
 HIDDEN = 16
 # The network reads one word at a time; longer words are read in pieces.
 PIECE_BYTES = 32
 BLOCK_WORDS = 4096
+# Larger slices repeat more words, each of which is read once.
+SLICE_BYTES = 4 << 20
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -196,7 +198,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork, label: str = "lang
     names = np.array([*network.languages, UNKNOWN])
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SLICE_BYTES):
             chance = np.zeros((batch.num_rows, 1))
             if network.languages:
                 chance = pooled(network, split_words(batch.column("text")))
@@ -207,4 +209,4 @@ def identify_languages(docs: DataFrame, network: ByteNetwork, label: str = "lang
                 names=[*batch.schema.names, label, score])
 
     schema = StructType([*kept.schema.fields]).add(label, "string").add(score, "double")
-    return kept.mapInArrow(identify, schema)
+    return map_batches(kept, identify, schema)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from aerolake.llm.ranks import number_rows
 from aerolake.llm.token_ids import PLAIN_WORD, TokenIds, spelled
-from aerolake.llm.words import text_slices
+from aerolake.llm.words import map_batches, text_slices
 from aerolake.llm.workspace import Workspace
 
 CAPACITY = 2048
@@ -75,8 +75,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY)
                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    return map_batches(docs.select("doc_id", "text"), cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
 
 
 def best_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, float]]:

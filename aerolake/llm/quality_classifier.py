@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aerolake.llm import ordinal
 from aerolake.llm.samples import class_sample
-from aerolake.llm.words import Words, split_words, string_hashes, text_slices
+from aerolake.llm.words import Words, map_batches, split_words, string_hashes, text_slices
 
 BUCKETS = 2048
 GRADES = 3
@@ -93,5 +93,4 @@ def grade_quality(docs: DataFrame, model: ordinal.OrdinalModel, cut: float = 0.5
                 "p_best": tails[:, 1], "kept": tails[:, 0] > cut})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        grade, f"doc_id {kind}, expected_grade double, p_good double, p_best double, kept boolean")
+    return map_batches(docs.select("doc_id", "text"), grade, f"doc_id {kind}, expected_grade double, p_good double, p_best double, kept boolean")

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.llm.words import Words, split_words, text_slices
+from aerolake.llm.words import Words, map_batches, split_words, text_slices
 
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5
@@ -154,5 +154,4 @@ def judge_quality(docs: DataFrame, sample_rows: int = 400) -> DataFrame:
                 "kept": run_cascade(texts, ~failed, order)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        judge, f"doc_id {kind}, {', '.join(f'{name} long' for name in COUNTS)}, base_failed boolean, kept boolean")
+    return map_batches(docs.select("doc_id", "text"), judge, f"doc_id {kind}, {', '.join(f'{name} long' for name in COUNTS)}, base_failed boolean, kept boolean")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.llm.components import connected_components
-from aerolake.llm.words import text_slices
+from aerolake.llm.words import map_batches, text_slices
 from aerolake.llm.workspace import Workspace
 
 SEED = 42
@@ -47,7 +47,7 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "fingerprint": found.view(np.int64)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(compute, f"doc_id {kind}, fingerprint long")
+    return map_batches(docs.select("doc_id", "text"), compute, f"doc_id {kind}, fingerprint long")
 
 
 def segment_counts(bits: Column) -> Column:

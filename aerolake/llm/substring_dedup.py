@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aerolake.llm.words import Words, mix, span_hashes, split_words, string_hashes, text_slices
+from aerolake.llm.words import Words, map_batches, mix, span_hashes, split_words, string_hashes, text_slices
 from aerolake.llm.workspace import Workspace
 
 WINDOW = 35
@@ -83,7 +83,7 @@ def _gram_keys(rows: DataFrame, window: int) -> DataFrame:
             keys = pa.ListArray.from_arrays(pa.array(offsets), pa.array(windows.grams[places].view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch.column("row_key"), keys], names=["row_key", "grams"])
 
-    return rows.select("row_key", "text").mapInArrow(collect, "row_key long, grams array<long>")
+    return map_batches(rows.select("row_key", "text"), collect, "row_key long, grams array<long>")
 
 
 def _cells(gram: Column, width: int) -> list[Column]:
@@ -124,8 +124,7 @@ def _lone_windows(rows: DataFrame, grams: DataFrame, window: int) -> DataFrame:
                 "row_key": batch.column("row_key").take(pa.array(owner)), "first": first.view(np.int64),
                 "second": second.astype(np.int32), "start": (starts - windows.words.bounds[owner]).astype(np.int32)})
 
-    hashed = rows.join(grams, "row_key").mapInArrow(
-        hash_windows, "row_key long, first long, second int, start int")
+    hashed = map_batches(rows.join(grams, "row_key"), hash_windows, "row_key long, first long, second int, start int")
     return (hashed.groupBy("first", "second")
             .agg(F.count("*").alias("n"), F.min("row_key").alias("row_key"), F.min("start").alias("start"))
             .where("n = 1").groupBy("row_key").agg(F.collect_list("start").alias("lone")))
@@ -185,8 +184,7 @@ def measure_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 "kept_sha256": [hashlib.sha256(x).hexdigest() for x in kept]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return _matched(docs, window, F.col("doc_id")).mapInArrow(
-        measure, f"doc_id {kind}, n_words long, n_removed long, kept_sha256 string")
+    return map_batches(_matched(docs, window, F.col("doc_id")), measure, f"doc_id {kind}, n_words long, n_removed long, kept_sha256 string")
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -205,5 +203,5 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
     matched = _matched(docs, window, F.struct(*others).alias("row"))
-    cleaned = matched.mapInArrow(remove, StructType([matched.schema["row"]]).add("text", "string"))
+    cleaned = map_batches(matched, remove, StructType([matched.schema["row"]]).add("text", "string"))
     return cleaned.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))

@@ -19,7 +19,7 @@ from aerolake.llm.words import Words, split_words
 # A word of plain letters with ASCII punctuation behind it falls into two parts
 # that are encoded apart. Apostrophes may start a contraction and stay out.
 PLAIN = r"^(?P<core>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<tail>[!-&(-/:-@\[-`{-~]*)$"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 
 
 # Lower-case letters in composed form: already normalised, and one word to the tokenizer.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from aerolake.llm import ordinal
 from aerolake.llm.samples import class_sample
-from aerolake.llm.words import Words, split_words, string_hashes, text_slices
+from aerolake.llm.words import Words, map_batches, split_words, string_hashes, text_slices
 
 PUNCTUATION = "".join(map(chr, [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]))
 GRADES = 3
@@ -114,5 +114,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 "p_severe": tails[:, 1], "toxic": tails[:, 0] > 0.5})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        score, f"doc_id {kind}, severity double, p_toxic double, p_severe double, toxic boolean")
+    return map_batches(docs.select("doc_id", "text"), score, f"doc_id {kind}, severity double, p_toxic double, p_severe double, toxic boolean")

@@ -2,22 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 250
+
+
+def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow`` with batches of few rows, unless the session sets their size.
+
+    Texts may be long, and a batch is held several times on its way to Python
+    and back. The setting stays with the session.
+    """
+    if df.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        df.sparkSession.conf.set(BATCH_SETTING, str(BATCH_ROWS))
+    return df.mapInArrow(function, schema)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``limit`` bytes of text, or one row."""
+    """Join and cut batches so that each holds about ``limit`` bytes of text, or one row."""
+    held, size = [], 0
     for batch in batches:
+        held.append(batch)
+        size += batch.column(column).nbytes
+        if size >= limit:
+            yield from _cut(held, column, limit)
+            held, size = [], 0
+    yield from _cut(held, column, limit)
+    held.clear()
+    pa.default_memory_pool().release_unused()
+
+
+def _cut(held: list[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    for batch in pa.Table.from_batches(held).combine_chunks().to_batches() if held else ():
         sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), np.int64)
-        part = np.cumsum(sizes) // limit
+        part = np.cumsum(sizes) // (2 * limit)
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for first, last in zip(cuts[:-1], cuts[1:]):
             if last > first:
