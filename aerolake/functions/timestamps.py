@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.text import strip_space
 
-FEED_TIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+FEED_TIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-5]?[0-9])$"
 
 
 def parse_feed_time(text: Column) -> Column:

@@ -33,17 +33,12 @@ PRECEDENCE = ["batch_seq", "fetch_start", "ordinal"]
 
 
 def _width(df: DataFrame) -> int:
-    """Partitions for payload work: the shuffle width, capped at four tasks per core."""
-    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(shuffle, 4 * df.sparkSession.sparkContext.defaultParallelism))
+    """Partitions for payload work: the session's shuffle setting."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread_payloads(payloads: DataFrame) -> DataFrame:
-    """Spread payload rows over the cluster when the input has fewer partitions
-    than cores (a few large files), so parsing runs in many tasks."""
-    cores = payloads.sparkSession.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() >= cores:
-        return payloads
+    """Deal payload rows out evenly: they are few and large, and a file may hold many."""
     return payloads.repartition(_width(payloads))
 
 

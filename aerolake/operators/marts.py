@@ -55,8 +55,8 @@ def stage_measurements(raw: DataFrame) -> DataFrame:
     d = F.to_date("observed_at")
     return raw.select(
         "source_type",
-        F.concat_ws(":", "source_type", F.col("station_id").cast("string")).alias("station_key"),
-        F.concat_ws(":", "source_type", "indicator_code").alias("indicator_key"),
+        F.concat("source_type", F.lit(":"), F.col("station_id").cast("string")).alias("station_key"),
+        F.concat("source_type", F.lit(":"), "indicator_code").alias("indicator_key"),
         "station_id",
         "observed_at",
         F.col("observed_at").alias("observed_at_local"),

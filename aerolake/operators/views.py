@@ -84,7 +84,8 @@ def measurements_long(staged: DataFrame, dim_station: DataFrame, dim_indicator:
     rows = (staged.drop("station_id")
             .join(_stations(dim_station), "station_key", "left")
             .join(ind, "indicator_key", "left")
-            .join(f, F.col("source_row_hash") == F.col("_hash"), "left"))
+            .join(f, (F.col("source_type") == "air_quality")
+                  & (F.col("source_row_hash") == F.col("_hash")), "left"))
     return rows.select(
         "source_type", "station_key", "station_id", "station_name", "city_name", "indicator_key",
         F.col("_code").alias("indicator_code"), F.col("_name").alias("indicator_name"),

@@ -32,6 +32,8 @@ from aerolake.sources.tables import Tables
 from aerolake.warehouse import Warehouse, session_warehouse
 
 
+# Requests that the monitoring service answers at a time.
+SERVICE_REQUESTS = 8
 # Defaults of the scheduled jobs: the open day, the run instant and backfill range.
 DEFAULT_TODAY = dt.date(2025, 12, 31)
 DEFAULT_RUN_INSTANT = dt.datetime(2025, 12, 31, 0, 15, tzinfo=dt.timezone.utc)
@@ -525,8 +527,9 @@ def advance_watermarks(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     windows = wms.incremental_windows(wms.resolve_watermarks(t.source_config, t.watermarks),
                                       DEFAULT_TODAY)
-    return wms.advance_watermarks(t.watermarks, wms.incremental_candidates(windows),
-                                  "incremental", DEFAULT_RUN_INSTANT)
+    advanced = wms.advance_watermarks(t.watermarks, wms.incremental_candidates(windows),
+                                      "incremental", DEFAULT_RUN_INSTANT)
+    return _warehouse(spark, root, "advance_watermarks").replace("watermarks", advanced)
 
 
 # --------------------------------------------------------------------- loads
@@ -605,7 +608,7 @@ def stream_ingest_payloads(spark: SparkSession, root: str) -> DataFrame:
     run = uuid.uuid4().hex
     landing = wh.path(f"_landing/{run}")
     payloads = t.feed_payloads
-    payloads.repartition(4).write.mode("overwrite").parquet(landing)
+    payloads.write.mode("overwrite").parquet(landing)
     ingest_stream.stream_ingest(spark, landing, payloads.schema, wh, t.source_config,
                                 t.catalog_responses, wh.path(f"_checkpoints/{run}"))
     return store.MeasurementStore(wh).read()
@@ -621,12 +624,16 @@ def fetch_windows(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     wh = _warehouse(spark, root, "fetch_windows")
     responses = wh.path(f"_responses/{uuid.uuid4().hex}")
-    fetch.land_responses(t.feed_payloads, responses)
+    window = ["source_key", "fetch_start", "fetch_end"]
+    # Later loads fetch some windows again; the service answers as it did last.
+    latest = t.feed_payloads.groupBy(*window).agg(F.max_by(
+        F.struct("http_status", "payload"), F.struct("batch_seq", "payload_id")).alias("last"))
+    fetch.land_responses(latest.select(*window, "last.*"), responses)
     requests = (t.feed_payloads.select("source_key", "fetch_start", "fetch_end").distinct()
                 .join(t.source_config.select("source_key", "station_id", "api_type"),
                       "source_key"))
     fetched = fetch.fetch_windows(requests, fetch.LandedResponseFetcher(responses),
-                                  backoff_base=0, max_parallel=8)
+                                  backoff_base=0, max_parallel=SERVICE_REQUESTS)
     return wh.replace("landed_payloads", fetched)
 
 

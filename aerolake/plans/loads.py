@@ -103,8 +103,9 @@ def ingest_range(inputs: LoadInputs, warehouse: Warehouse, load_instant,
     """Load the chosen payloads into the measurement table; return the table after
     the load (or, on a dry run, the per-source and code counts, writing nothing).
 
-    The local days the load touched are recorded in the ``touched_days`` table,
-    so marts can be rebuilt for those days only.
+    The local days the load touched are added to the ``touched_days`` table,
+    so marts can be rebuilt for those days only. Days stay there until marts
+    that include them are published and pass their checks.
     """
     payloads = inputs.feed_payloads
     if batch_seqs is not None:
@@ -118,8 +119,10 @@ def ingest_range(inputs: LoadInputs, warehouse: Warehouse, load_instant,
     try:
         store = st.MeasurementStore(warehouse)
         winners = warehouse.stash("winners", winner_rows(fs))
-        warehouse.replace("touched_days", winners.select(
-            F.to_date("observed_at").alias("observed_date")).distinct())
+        touched = winners.select(F.to_date("observed_at").alias("observed_date"))
+        if warehouse.exists("touched_days"):
+            touched = touched.unionByName(warehouse.read("touched_days"))
+        warehouse.rewrite("touched_days", touched.distinct())
         merged = store.upsert(winners, load_instant)
         warehouse.append("quarantine", fs.rejections.withColumn(
             "quarantined_at", F.lit(load_instant).cast("timestamp")))
@@ -149,7 +152,10 @@ def _publish_and_check(inputs: LoadInputs, warehouse: Warehouse, gate_scope: str
     checked = star.for_days(touched) if gate_scope == "touched" and touched is not None else star
     gate = quality.run_quality_gate(checked.relations())
     warehouse.replace("quality_gate", gate)
-    return bool(warehouse.read("quality_gate").agg(F.bool_and("passed")).first()[0])
+    passed = bool(warehouse.read("quality_gate").agg(F.bool_and("passed")).first()[0])
+    if passed and touched is not None:
+        warehouse.rewrite("touched_days", touched.limit(0))
+    return passed
 
 
 def incremental_load(inputs: LoadInputs, warehouse: Warehouse, today: dt.date, run_instant,
@@ -167,7 +173,7 @@ def incremental_load(inputs: LoadInputs, warehouse: Warehouse, today: dt.date, r
         return inputs.watermarks
     advanced = wms.advance_watermarks(inputs.watermarks, wms.incremental_candidates(windows),
                                       "incremental", run_instant)
-    return warehouse.replace("watermarks", advanced)
+    return warehouse.rewrite("watermarks", advanced)
 
 
 def backfill_load(inputs: LoadInputs, warehouse: Warehouse, start: dt.date, end: dt.date | None,
@@ -191,4 +197,4 @@ def backfill_load(inputs: LoadInputs, warehouse: Warehouse, start: dt.date, end:
         sources = sources.filter(F.col("source_key").isin(list(source_keys)))
     cands = wms.backfill_candidates(sources, end, today)
     advanced = wms.advance_watermarks(inputs.watermarks, cands, "backfill", run_instant)
-    return warehouse.replace("watermarks", advanced)
+    return warehouse.rewrite("watermarks", advanced)

@@ -67,8 +67,7 @@ class FeedStaging:
     def parsed(self) -> DataFrame:
         """Configured payloads with their parse status.
 
-        Payload rows are few and large; when the input has fewer partitions
-        than the session's parallelism they are spread first, so parsing is
+        Payload rows are few and large, so they are spread first: parsing is
         not confined to a handful of tasks.
         """
         configured = self.with_source.filter(F.col("configured"))

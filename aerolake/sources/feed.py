@@ -90,10 +90,16 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Payload rows with a ``parse_error`` and the parsed element list.
 
     parse_error is 'missing' (null text), 'invalid_json', 'not_list', or null;
-    one leading byte-order mark is ignored.
+    one leading byte-order mark is ignored. The text must be one JSON value and
+    nothing else; of a member that an object repeats, the last one counts.
     """
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.regexp_replace(F.col("payload"), "^﻿", "")
-    parsed = payloads.withColumn("_json", F.try_parse_json(text))
+    # Spark's parser stops after the first value. Inside an object, anything
+    # behind that value breaks the syntax or hides the member after it.
+    wrapped = F.try_parse_json(F.concat(F.lit('{"text":'), text, F.lit(',"whole":true}')))
+    whole = F.try_variant_get(wrapped, "$.whole", "boolean")
+    parsed = payloads.withColumn("_json", F.when(whole, F.try_variant_get(wrapped, "$.text", "variant")))
     parsed = parsed.withColumn("_elements", F.try_variant_get("_json", "$", "array<variant>"))
     error = (F.when(F.col("payload").isNull(), "missing")
              .when(F.col("_json").isNull(), "invalid_json")

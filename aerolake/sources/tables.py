@@ -6,8 +6,6 @@ columns and pushes filters into the scan of whatever a job selects.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = (
@@ -29,12 +27,8 @@ class Tables:
 
     def exists(self, name: str) -> bool:
         path = self.path(name)
-        if "://" in path:
-            jvm = self.spark.sparkContext._jvm
-            conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-            hpath = jvm.org.apache.hadoop.fs.Path(path)
-            return hpath.getFileSystem(conf).exists(hpath)
-        return os.path.exists(path)
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

@@ -9,7 +9,9 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from aerolake.functions.timestamps import parse_feed_time
 from aerolake.plans.staging import FeedStaging
 from aerolake.sources.feed import read_monitoring_json
 
@@ -178,3 +180,19 @@ def test_window_coverage_and_run_summary(spark, sources, catalog):
     assert summary.failed_fetches == 1 and summary.rejected_payloads == 1
     assert summary.rows_read == 48 + 19 and summary.rows_kept == 48 + 19
     assert summary.duplicates == 19 and summary.coverage_warnings == 4
+
+
+def test_payload_text_is_one_json_value_and_last_repeat_counts(spark):
+    # Deliberately damaged texts, made up for the test.
+    texts = {"two_lists": '[{"value":1}][{"value":2}]', "junk": '[{"value":1}] junk', "closed": '[1]] x',
+             "repeat": '[{"value":1,"value":"2"}]', "space": '[{"value":3}] \n'}
+    rows = read_monitoring_json(spark.createDataFrame(list(texts.items()), "payload_id string, payload string"))
+    found = {r.payload_id: (r.parse_error, r.value) for r in rows.collect()}
+    assert found == {"two_lists": ("invalid_json", None), "junk": ("invalid_json", None),
+                     "closed": ("invalid_json", None), "repeat": (None, "2"), "space": (None, "3")}
+
+
+def test_leap_seconds_are_no_times(spark):
+    df = spark.createDataFrame([("2025-01-01 00:00:60",), ("2025-01-01 00:00:59",)], "t string")
+    times = [r[0] for r in df.select(parse_feed_time(F.col("t"))).collect()]
+    assert times == [None, dt.datetime(2025, 1, 1, 0, 0, 59)]

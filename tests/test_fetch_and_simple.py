@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from aerolake.plans import jobs
 from aerolake.plans.simple import simple_wide_rows
 from aerolake.sources.catalogs import read_station_catalog
 from aerolake.sources.fetch import fetch_windows
@@ -86,3 +87,9 @@ def test_simple_loader_last_reading_wins_and_foreign_station_drops_payload(spark
     wide = simple_wide_rows(spark.createDataFrame(rows, PAYLOAD_DDL),
                             read_station_catalog(catalog), T0).collect()
     assert [(r.observed_at.hour, r.pm10) for r in wide] == [(1, None)]
+
+
+def test_landed_texts_are_source_texts(spark, sf001):
+    landed = jobs.fetch_windows(spark, sf001).where("payload is not null").select("payload").collect()
+    sources = {r.payload for r in spark.read.parquet(f"{sf001}/feed_payloads.parquet").select("payload").collect()}
+    assert landed and all(r.payload in sources for r in landed)

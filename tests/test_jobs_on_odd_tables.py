@@ -16,8 +16,7 @@ FEED_JOBS = ["read_monitoring_json", "stage_payload_rows", "payload_rejections",
 @pytest.mark.parametrize("name", FEED_JOBS)
 def test_feed_job_runs_on_odd_tables(spark, data_root, name):
     df = getattr(jobs, name)(spark, os.path.join(data_root, "odd"))
-    rows = df.collect()
-    assert len(rows) >= 0 and len(df.columns) == len(set(df.columns))
+    assert df.count() > 0 and len(df.columns) == len(set(df.columns))
 
 
 def test_staged_rows_are_accounted_for(spark, data_root):
