@@ -136,7 +136,7 @@ def fit_network(docs: DataFrame, per_language: int = 400, steps: int = 900, batc
 
     Every language gives as many words, in proportion to their frequency in it.
     """
-    sample = class_sample(docs.select("doc_id", "text", "lang"), "lang", "doc_id", per_language)
+    sample = class_sample(docs.select("doc_id", "text", "lang"), "lang", "doc_id", per_language).toArrow()
     languages = sorted(set(sample["lang"].to_pylist()))
     network = ByteNetwork.create(languages, seed)
     words = split_words(sample["text"].combine_chunks().cast(pa.string()))

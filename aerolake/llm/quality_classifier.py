@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.llm import ordinal
-from aerolake.llm.samples import class_sample
+from aerolake.llm.samples import labelled_texts
 from aerolake.llm.words import Words, map_batches, split_words, string_hashes, text_slices
 
 BUCKETS = 2048
@@ -71,8 +71,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 1000) -> or
     text, 2 for good and clean text.
     """
     rating = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
-    rows = labels.select("doc_id", rating.alias("rating")).join(docs.select("doc_id", "text"), "doc_id")
-    sample = class_sample(rows, "rating", "doc_id", per_class)
+    sample = labelled_texts(docs, labels.select("doc_id", rating.alias("rating")), "rating", per_class)
     words = split_words(sample["text"].combine_chunks().cast(pa.string()))
     return ordinal.fit(features(words), np.asarray(sample["rating"], np.int64), GRADES)
 

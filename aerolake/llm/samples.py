@@ -9,7 +9,17 @@ from pyspark.sql import functions as F
 SHARES = 1 << 30
 
 
-def class_sample(rows: DataFrame, label: str, row_id: str, per_class: int) -> pa.Table:
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> pa.Table:
+    """``text`` and ``label`` of a :func:`class_sample` of ``labels``.
+
+    Labels are sampled before they meet the documents, so only the few rows
+    chosen are sent around and no text is shuffled.
+    """
+    chosen = class_sample(labels.select("doc_id", label), label, "doc_id", per_class)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", label).toArrow()
+
+
+def class_sample(rows: DataFrame, label: str, row_id: str, per_class: int) -> DataFrame:
     """About ``per_class`` rows of each value of ``label``, or all of a rarer one.
 
     Rows are chosen by a hash of their id, so the sample does not depend on
@@ -18,8 +28,8 @@ def class_sample(rows: DataFrame, label: str, row_id: str, per_class: int) -> pa
     known = rows.where(F.col(label).isNotNull())
     counts = known.groupBy(label).count().collect()
     if not counts:
-        return known.limit(0).toArrow()
+        return known
     share = F.lit(None)
     for value, count in counts:
         share = F.when(F.col(label) == value, int(SHARES * min(1.0, per_class / count))).otherwise(share)
-    return known.where(F.pmod(F.xxhash64(F.col(row_id), F.lit(1)), F.lit(SHARES)) < share).toArrow()
+    return known.where(F.pmod(F.xxhash64(F.col(row_id), F.lit(1)), F.lit(SHARES)) < share)

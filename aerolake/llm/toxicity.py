@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from aerolake.llm import ordinal
-from aerolake.llm.samples import class_sample
+from aerolake.llm.samples import labelled_texts
 from aerolake.llm.words import Words, map_batches, split_words, string_hashes, text_slices
 
 PUNCTUATION = "".join(map(chr, [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]))
@@ -78,15 +78,14 @@ class ToxicityModel:
         return self.regression.tails(np.log1p(self.counts(words)) @ self.regression.weights)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> ToxicityModel:
     """Learn from labelled documents, at most about ``per_class`` toxic and as many clean ones.
 
     The labels tell toxic from clean only. Severity comes from the texts:
     toxic ones with more marker words than the median toxic text are grade 2,
     the others grade 1, clean ones grade 0.
     """
-    rows = labels.select("doc_id", "toxic").join(docs.select("doc_id", "text"), "doc_id")
-    sample = class_sample(rows, "toxic", "doc_id", per_class)
+    sample = labelled_texts(docs, labels, "toxic", per_class)
     words = split_words(sample["text"].combine_chunks().cast(pa.string()))
     toxic = np.asarray(sample["toxic"], np.int64)
     markers = pa.array(marker_words(words, toxic), pa.string())
