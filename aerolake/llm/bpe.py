@@ -165,4 +165,5 @@ def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                 "decoded_sha256": [hashlib.sha256(codec.decode(x)).hexdigest() for x in own]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_batches(docs.select("doc_id", "text"), run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return map_batches(docs.select("doc_id", "text"), run,
+                       f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -93,10 +93,11 @@ def group_duplicates(docs: DataFrame) -> DataFrame:
         keyed = docs.select("doc_id", normalised(F.col("text")).alias("norm"))
         order = [F.substring("norm", 1, PREFIX_CHARS), F.xxhash64("norm")]
         ranged = keyed.repartitionByRange(*order, F.col("doc_id").asc_nulls_last())
-        runs = work.table(
-            map_batches(ranged.sortWithinPartitions(*order, "norm", F.col("doc_id").asc_nulls_last()), _runs, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, keep_id "
-                        f"{docs.schema['doc_id'].dataType.simpleString()}, group_size long, lead boolean, "
-                        "edge boolean, part int, text_sha256 string"))
+        ranged = ranged.sortWithinPartitions(*order, "norm", F.col("doc_id").asc_nulls_last())
+        kind = docs.schema["doc_id"].dataType.simpleString()
+        runs = work.table(map_batches(
+            ranged, _runs, f"doc_id {kind}, keep_id {kind}, group_size long, lead boolean, edge boolean, "
+                           "part int, text_sha256 string"))
         pieces = runs.where("edge").groupBy("text_sha256").agg(
             F.min(F.struct(F.col("keep_id").isNull(), "keep_id", "part")).alias("_first"),
             F.count("*").alias("_size"))

@@ -92,4 +92,5 @@ def grade_quality(docs: DataFrame, model: ordinal.OrdinalModel, cut: float = 0.5
                 "p_best": tails[:, 1], "kept": tails[:, 0] > cut})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_batches(docs.select("doc_id", "text"), grade, f"doc_id {kind}, expected_grade double, p_good double, p_best double, kept boolean")
+    return map_batches(docs.select("doc_id", "text"), grade,
+                       f"doc_id {kind}, expected_grade double, p_good double, p_best double, kept boolean")

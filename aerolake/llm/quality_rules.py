@@ -154,4 +154,5 @@ def judge_quality(docs: DataFrame, sample_rows: int = 400) -> DataFrame:
                 "kept": run_cascade(texts, ~failed, order)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_batches(docs.select("doc_id", "text"), judge, f"doc_id {kind}, {', '.join(f'{name} long' for name in COUNTS)}, base_failed boolean, kept boolean")
+    return map_batches(docs.select("doc_id", "text"), judge,
+                       f"doc_id {kind}, {', '.join(f'{name} long' for name in COUNTS)}, base_failed boolean, kept boolean")

@@ -64,7 +64,8 @@ class Windows:
 
     def candidates(self, repeated: np.ndarray) -> np.ndarray:
         """Starts of the whole windows whose key is among ``repeated``."""
-        return np.flatnonzero(self.whole & np.asarray(pc.is_in(pa.array(self.keys), pa.array(repeated)), bool)[:len(self.whole)])
+        known = pc.is_in(pa.array(self.keys), pa.array(repeated))
+        return np.flatnonzero(self.whole & np.asarray(known, bool))
 
     def hashes(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """96 bits for the word sequence of each window."""
@@ -184,7 +185,8 @@ def measure_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 "kept_sha256": [hashlib.sha256(x).hexdigest() for x in kept]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_batches(_matched(docs, window, F.col("doc_id")), measure, f"doc_id {kind}, n_words long, n_removed long, kept_sha256 string")
+    return map_batches(_matched(docs, window, F.col("doc_id")), measure,
+                       f"doc_id {kind}, n_words long, n_removed long, kept_sha256 string")
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -113,4 +113,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 "p_severe": tails[:, 1], "toxic": tails[:, 0] > 0.5})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_batches(docs.select("doc_id", "text"), score, f"doc_id {kind}, severity double, p_toxic double, p_severe double, toxic boolean")
+    return map_batches(docs.select("doc_id", "text"), score,
+                       f"doc_id {kind}, severity double, p_toxic double, p_severe double, toxic boolean")
