@@ -13,14 +13,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolake.operators.ranges import MIN_SPLIT_DAYS
 
 # The single-station loader's allow-list: indicator id -> code.
 DEFAULT_ALLOWED_INDICATORS = {7: "pm10", 8: "pm2_5", 11: "co", 12: "no2", 13: "so2", 14: "o3",
                               31: "wd10", 32: "ws10", 33: "temp"}
-
-# Failed windows of at most this many days cannot be split any further.
-MIN_SPLIT_DAYS = 7
-
 WINDOW_KEY = ["batch_seq", "source_key", "requested_start", "requested_end"]
 
 
@@ -62,11 +59,13 @@ def run_summary(payloads_with_source: DataFrame, rejections: DataFrame, accepted
     keys = keys or ["source_key"]
     p = payloads_with_source.filter(F.col("configured"))
     fetch_days = span_days("fetch_start", "fetch_end")
-    server_error = F.col("http_status").between(500, 599)
+    # A request that timed out has status 0. Client errors are final at any length.
+    server_error = F.col("http_status").between(500, 599) | (F.col("http_status") == 0)
+    final = (fetch_days <= MIN_SPLIT_DAYS) | F.col("http_status").between(400, 499)
     per_payload = p.groupBy(*keys).agg(
         F.count_distinct(F.struct("batch_seq", "requested_start", "requested_end"))
         .alias("windows_requested"),
-        F.count_if(F.col("payload").isNull() & (fetch_days <= MIN_SPLIT_DAYS)).alias("failed_fetches"),
+        F.count_if(F.col("payload").isNull() & final).alias("failed_fetches"),
         F.count_if(server_error & (fetch_days > MIN_SPLIT_DAYS)).alias("split_events"))
     rejected = (rejections.filter(F.col("reason").isin("invalid_json", "not_list", "invalid_rows",
                                                        "unknown_indicator"))

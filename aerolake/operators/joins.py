@@ -17,3 +17,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def on_days(df: DataFrame, day: str, days: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose date ``day`` is an ``observed_date`` of ``days``.
+
+    The first and last day are literals in the filter, so a table partitioned
+    by ``day`` is read only between them. ``days`` has at most one row per
+    calendar day.
+    """
+    first, last = days.agg(F.min("observed_date"), F.max("observed_date")).first()
+    if first is None:
+        return df.limit(0)
+    few = F.broadcast(days.select(F.col("observed_date").alias(day)).distinct())
+    return df.filter(F.col(day).between(F.lit(first), F.lit(last))).join(few, day, "left_semi")

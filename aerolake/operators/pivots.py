@@ -29,9 +29,11 @@ def pivot_last_wins(long: DataFrame, order: list[str], keys: list[str] | None =
     return long.groupBy(*keys).agg(*cols).select(*keys, *WIDE_INDICATORS)
 
 
-def pivot_max(long: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def pivot_max(long: DataFrame, keys: list[str] | None = None,
+              indicators: list[str] | None = None) -> DataFrame:
     """Per key, each code's maximum non-null value over all occurrences."""
     keys = keys or ["station_id", "observed_at"]
+    indicators = indicators or WIDE_INDICATORS
     cols = [F.max(F.when(F.col("indicator_code") == c, F.col("value_numeric"))).alias(c)
-            for c in WIDE_INDICATORS]
-    return long.groupBy(*keys).agg(*cols).select(*keys, *WIDE_INDICATORS)
+            for c in indicators]
+    return long.groupBy(*keys).agg(*cols).select(*keys, *indicators)

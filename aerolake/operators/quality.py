@@ -108,15 +108,19 @@ def check_accepted_values(relations: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def check_relationships(relations: Mapping[str, DataFrame]) -> DataFrame:
+    """Fact keys without a row in their dimension; each fact is read once for all its keys."""
     frames = []
-    for fact, col, dim, dim_col in RELATIONSHIPS:
-        f = relations[fact]
-        keys = f.filter(F.col(col).isNotNull()).groupBy(col).agg(
-            F.count(F.lit(1)).alias("occurrences"))
-        d = relations[dim].select(F.col(dim_col).alias(col)).filter(F.col(col).isNotNull())
-        missing = keys.join(d.distinct(), col, "left_anti")
-        frames.append(missing.select(F.lit(f"relationships:{fact}.{col}").alias("check_name"),
-                                     _as_text(f, col).alias("value"), "occurrences"))
+    for fact in dict.fromkeys(r[0] for r in RELATIONSHIPS):
+        f, own = relations[fact], [r for r in RELATIONSHIPS if r[0] == fact]
+        keys = f.select(F.explode(F.array(*[
+            F.struct(F.lit(f"relationships:{fact}.{col}").alias("check_name"),
+                     _as_text(f, col).alias("value")) for _, col, _, _ in own])).alias("k"))
+        used = (keys.select("k.*").filter(F.col("value").isNotNull()).groupBy("check_name", "value")
+                .agg(F.count(F.lit(1)).alias("occurrences")))
+        known = _union([relations[dim].select(F.lit(f"relationships:{fact}.{col}").alias("check_name"),
+                                              _as_text(relations[dim], dim_col).alias("value"))
+                        for _, col, dim, dim_col in own])
+        frames.append(used.join(known, ["check_name", "value"], "left_anti"))
     return _union(frames)
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.operators.store import NATURAL_KEY
+
 DEFAULT_COMPLETENESS_LIMIT = 500
 DEFAULT_RECENT_RUNS = 10
 
@@ -95,3 +97,29 @@ def recent_runs(audit: DataFrame, k: int = DEFAULT_RECENT_RUNS) -> DataFrame:
     """The k newest audit rows, ties to the greater id, newest first."""
     return audit.select(*AUDIT_LISTING_COLUMNS).orderBy(
         F.col("created_at").desc(), F.col("ingestion_audit_id").desc()).limit(k)
+
+
+def reconcile_feed(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Compare delivered readings with the stored ones by natural key.
+
+    One row per station and day with a delivered reading: rows on each side,
+    keys missing from the store, keys that only the store has, and keys whose
+    value differs (a null equals only a null). Both sides are grouped by key
+    in one shuffle, so nothing is joined.
+    """
+    def side(df: DataFrame, name: str) -> DataFrame:
+        value = F.struct(F.col("value_numeric").alias("v"))
+        return df.select(*NATURAL_KEY, *[(value if name == other else F.lit(None).cast("struct<v:double>"))
+                                         .alias(other) for other in ("_feed", "_store")])
+
+    keys = (side(delivered, "_feed").unionByName(side(stored, "_store")).groupBy(*NATURAL_KEY)
+            .agg(F.max("_feed").alias("_feed"), F.max("_store").alias("_store"),
+                 F.count("_store").alias("_copies")))
+    in_feed, in_store = F.col("_feed").isNotNull(), F.col("_store").isNotNull()
+    days = keys.groupBy("source_type", "station_id", F.to_date("observed_at").alias("observed_date")).agg(
+        F.count_if(in_feed).alias("delivered_rows"),
+        F.sum("_copies").alias("stored_rows"),
+        F.count_if(in_feed & ~in_store).alias("missing_rows"),
+        F.count_if(in_store & ~in_feed).alias("extra_rows"),
+        F.count_if(in_feed & in_store & ~F.col("_feed.v").eqNullSafe(F.col("_store.v"))).alias("changed_rows"))
+    return days.filter(F.col("delivered_rows") > 0)

@@ -18,22 +18,24 @@ from pyspark.sql import functions as F
 from aerolake.functions import calendar as cal
 from aerolake.functions.timestamps import feed_range_text, parse_feed_time
 from aerolake.operators import dimensions as dims
-from aerolake.operators import feed_reports, marts, pivots, quality, ranges, reports, views, wind
+from aerolake.operators import feed_reports, limits, marts, pivots, quality, ranges, reports, views, wind
 from aerolake.operators import watermarks as wms
 from aerolake.operators import feed_rows as fr
 from aerolake.operators import sources as sources_ops
 from aerolake.operators import store
-from aerolake.plans import loads, simple, status
+from aerolake.plans import loads, service_loads, simple, status
 from aerolake.plans.staging import FeedStaging
 from aerolake.plans.star import FACT_PARTITION, StarSchema
 from aerolake.streaming import ingest as ingest_stream
 from aerolake.sources import catalogs, feed, fetch, seeds
 from aerolake.sources.tables import Tables
-from aerolake.warehouse import Warehouse, session_warehouse
+from aerolake.warehouse import Warehouse, file_uri, session_warehouse
 
 
-# Requests that the monitoring service answers at a time.
-SERVICE_REQUESTS = 8
+# The recorded service answers eight requests at a time and needs no pause between tries.
+RECORDED_FETCHING = {"backoff_base": 0, "max_parallel": 8}
+DEFAULT_SERVICE_START, DEFAULT_SERVICE_END = dt.date(2024, 12, 1), dt.date(2025, 11, 30)
+DEFAULT_SERVICE_INSTANT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 # Defaults of the scheduled jobs: the open day, the run instant and backfill range.
 DEFAULT_TODAY = dt.date(2025, 12, 31)
 DEFAULT_RUN_INSTANT = dt.datetime(2025, 12, 31, 0, 15, tzinfo=dt.timezone.utc)
@@ -217,19 +219,15 @@ def run_quality_gate(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ feed side
 
 def _stored(spark: SparkSession, root: str, job: str, fs: FeedStaging, build) -> DataFrame:
-    """Build a result from several outputs of one staging with the parsed
-    elements kept for the duration, store it, and return the stored rows.
+    """Build a result from several outputs of one staging, store it, and return
+    the stored rows.
 
     The branches of such a job prune different columns, so they would not
-    share one parse; keeping the checked elements parses the payloads once,
-    and storing the result cuts the lineage before they are released.
+    share one parse; storing the checked elements first parses the payloads once.
     """
     wh = _warehouse(spark, root, job)
-    fs.persist()
-    try:
-        return wh.stash(job, build(fs))
-    finally:
-        fs.unpersist()
+    with wh.scratch() as keep:
+        return wh.replace(job, build(fs.store(keep)))
 
 
 def _feed(spark: SparkSession, root: str) -> FeedStaging:
@@ -327,13 +325,11 @@ def stage_payload_rows(spark: SparkSession, root: str) -> DataFrame:
 
     Rejected payloads go to the quarantine table with their reasons.
     """
-    fs = _feed(spark, root).persist()
     wh = _warehouse(spark, root, "stage_payload_rows")
-    try:
+    with wh.scratch() as keep:
+        fs = _feed(spark, root).store(keep)
         wh.replace("quarantine", fs.rejections)
         return wh.replace("staged_rows", fs.staged_rows())
-    finally:
-        fs.unpersist()
 
 
 def payload_rejections(spark: SparkSession, root: str) -> DataFrame:
@@ -539,6 +535,10 @@ def _load_inputs(t: Tables) -> loads.LoadInputs:
                             t.station_list, t.wind_sectors, t.watermarks)
 
 
+def _recorded_service(t: Tables) -> fetch.RecordedFetcher:
+    return fetch.RecordedFetcher(file_uri(t.spark, t.path("service_days")))
+
+
 def _seeded_warehouse(spark: SparkSession, root: str, job: str) -> tuple[Tables, Warehouse]:
     """A new warehouse for one run of a load job, holding the given measurement
     table as its current state (each run gets its own folder, so runs never
@@ -615,26 +615,41 @@ def stream_ingest_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fetch_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Fetch each configured source's padded request windows and land the texts.
+    """Fetch every source's safe windows of the default range and land the texts.
 
-    Requests are every landed payload's fetch window for a configured source;
-    the fetcher answers from those landed responses, written as files, so the
-    job runs without network access. Each request is retried on server errors.
+    The recorded service answers, so the job runs without network access.
     """
     t = _tables(spark, root)
-    wh = _warehouse(spark, root, "fetch_windows")
-    responses = wh.path(f"_responses/{uuid.uuid4().hex}")
-    window = ["source_key", "fetch_start", "fetch_end"]
-    # Later loads fetch some windows again; the service answers as it did last.
-    latest = t.feed_payloads.groupBy(*window).agg(F.max_by(
-        F.struct("http_status", "payload"), F.struct("batch_seq", "payload_id")).alias("last"))
-    fetch.land_responses(latest.select(*window, "last.*"), responses)
-    requests = (t.feed_payloads.select("source_key", "fetch_start", "fetch_end").distinct()
-                .join(t.source_config.select("source_key", "station_id", "api_type"),
-                      "source_key"))
-    fetched = fetch.fetch_windows(requests, fetch.LandedResponseFetcher(responses),
-                                  backoff_base=0, max_parallel=SERVICE_REQUESTS)
-    return wh.replace("landed_payloads", fetched)
+    requests = service_loads.range_requests(t.source_config, t.excluded_dates, DEFAULT_SERVICE_START,
+                                            DEFAULT_SERVICE_END)
+    fetched = fetch.fetch_windows(requests, _recorded_service(t), **RECORDED_FETCHING)
+    return _warehouse(spark, root, "fetch_windows").replace("landed_payloads", fetched)
+
+
+def load_date_range(spark: SparkSession, root: str) -> DataFrame:
+    """Load the default range of every source from the recorded service; return the measurements."""
+    t, wh = _seeded_warehouse(spark, root, "load_date_range")
+    return service_loads.load_date_range(
+        _load_inputs(t), t.excluded_dates, wh, _recorded_service(t), DEFAULT_SERVICE_START,
+        DEFAULT_SERVICE_END, DEFAULT_SERVICE_INSTANT, refresh_dimensions=True, **RECORDED_FETCHING)
+
+
+def reload_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Refetch the days of the default range that lack hours; report what healed."""
+    t, wh = _seeded_warehouse(spark, root, "reload_gaps")
+    return service_loads.reload_gaps(
+        _load_inputs(t), t.excluded_dates, wh, _recorded_service(t), DEFAULT_SERVICE_START,
+        DEFAULT_SERVICE_END, DEFAULT_SERVICE_INSTANT, **RECORDED_FETCHING)
+
+
+def reconcile_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and day, how the stored readings differ from the delivered ones."""
+    return reports.reconcile_feed(_feed(spark, root).winners(), _tables(spark, root).measurements)
+
+
+def limit_value_report(spark: SparkSession, root: str) -> DataFrame:
+    """Exceedances of the European air-quality limit values per station and year."""
+    return limits.limit_value_report(_tables(spark, root).measurements)
 
 
 def scan_csv(spark: SparkSession, root: str) -> DataFrame:

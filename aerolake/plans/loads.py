@@ -115,10 +115,10 @@ def ingest_range(inputs: LoadInputs, warehouse: Warehouse, load_instant,
     fs = _staging(inputs, payloads)
     if dry_run:
         return dry_run_counts(fs)
-    fs.persist()
-    try:
-        store = st.MeasurementStore(warehouse)
-        winners = warehouse.stash("winners", winner_rows(fs))
+    store = st.MeasurementStore(warehouse)
+    with warehouse.scratch() as keep:
+        fs.store(keep)
+        winners = keep(winner_rows(fs))
         touched = winners.select(F.to_date("observed_at").alias("observed_date"))
         if warehouse.exists("touched_days"):
             touched = touched.unionByName(warehouse.read("touched_days"))
@@ -130,8 +130,6 @@ def ingest_range(inputs: LoadInputs, warehouse: Warehouse, load_instant,
         if warehouse.exists("ingestion_audit"):
             audit = st.append_new_audit(warehouse.read("ingestion_audit"), audit)
         warehouse.append("ingestion_audit", audit)
-    finally:
-        fs.unpersist()
     return merged
 
 
@@ -186,7 +184,10 @@ def backfill_load(inputs: LoadInputs, warehouse: Warehouse, start: dt.date, end:
     chunk_rows = chunks.select("source_key", "chunk_start", "chunk_end")
     payloads = inputs.feed_payloads.join(broadcast_if_small(chunk_rows), "source_key", "inner").filter(
         (F.col("requested_start") >= F.col("chunk_start"))
-        & (F.col("requested_end") <= F.col("chunk_end"))).drop("chunk_start", "chunk_end")
+        & (F.col("requested_end") <= F.col("chunk_end")))
+    # Each chunk is a batch of this run, with its own audit row per source.
+    payloads = payloads.withColumn("batch_id", F.concat(
+        F.lit(f"backfill {run_instant} "), F.col("chunk_start").cast("string"))).drop("chunk_start", "chunk_end")
     loaded = LoadInputs(payloads, inputs.source_config, inputs.catalog_responses)
     ingest_range(loaded, warehouse, run_instant)
     gate_open = _publish_and_check(inputs, warehouse)

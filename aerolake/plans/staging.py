@@ -13,9 +13,9 @@ de-duplication shuffles once more, by key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,15 +102,12 @@ class FeedStaging:
     def looked_up(self) -> DataFrame:
         return self.validated
 
-    def persist(self) -> "FeedStaging":
-        """Keep the checked elements (memory, spilling to disk) for jobs that
-        derive several outputs from one staging; lost blocks are recomputed."""
-        self.checked.persist(StorageLevel.MEMORY_AND_DISK)
+    def store(self, keep: Callable[[DataFrame], DataFrame]) -> "FeedStaging":
+        """Store the checked elements once, for jobs that derive several outputs
+        from one staging. ``keep`` writes a frame and reads it back."""
+        self.checked = keep(self.checked)
         return self
 
-    def unpersist(self) -> None:
-        self.checked.unpersist()
-
     @cached_property
     def accepted_elements(self) -> DataFrame:
         """Elements of payloads that load: no invalid element and no unknown id."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from aerolake.operators import dimensions as dims
 from aerolake.operators import marts, views
+from aerolake.operators.joins import on_days
 from aerolake.warehouse import Warehouse
 
 TABLES = ["dim_station", "dim_wind_direction", "dim_date", "dim_time_hour", "dim_indicator",
@@ -106,6 +107,13 @@ class StarSchema:
     def measurements_long_alias(self) -> DataFrame:
         return self.measurements_long
 
+    def _raw_of(self, days: DataFrame) -> DataFrame:
+        """Raw readings of the given days, pruned where the table is stored by day."""
+        raw = self.raw
+        if "observed_day" not in raw.columns:
+            raw = raw.withColumn("observed_day", F.to_date("observed_at"))
+        return on_days(raw, "observed_day", days)
+
     def for_days(self, days: DataFrame) -> "StarSchema":
         """The same schema seen through the given local days only.
 
@@ -113,15 +121,11 @@ class StarSchema:
         to the days' partitions, so checks over the result cost in proportion
         to those days. Every fact row and every grain key belongs to one day.
         """
-        days = F.broadcast(days.select("observed_date").distinct())
-        day_col = (self.raw["observed_day"] if "observed_day" in self.raw.columns
-                   else F.to_date(self.raw["observed_at"]))
-        scoped = StarSchema(self.raw.join(days, day_col == days["observed_date"], "left_semi"),
-                            self.station_list, self.wind_sectors)
+        scoped = StarSchema(self._raw_of(days), self.station_list, self.wind_sectors)
         for name in TABLES:
             table = getattr(self, name)
             if name.startswith("fct_"):
-                table = table.join(days, FACT_PARTITION, "left_semi")
+                table = on_days(table, FACT_PARTITION, days)
             scoped._tables[name] = table
         return scoped
 
@@ -143,12 +147,7 @@ class StarSchema:
         """
         days_star = None
         if touched_days is not None:
-            days = F.broadcast(touched_days.select("observed_date").distinct())
-            # A raw table carrying its day partition column is pruned to those days.
-            day_col = (self.raw["observed_day"] if "observed_day" in self.raw.columns
-                       else F.to_date(self.raw["observed_at"]))
-            day_raw = self.raw.join(days, day_col == days["observed_date"], "left_semi")
-            days_star = StarSchema(day_raw, self.station_list, self.wind_sectors)
+            days_star = StarSchema(self._raw_of(touched_days), self.station_list, self.wind_sectors)
         for name in TABLES:
             if name.startswith("fct_"):
                 if days_star is None or not warehouse.exists(name):

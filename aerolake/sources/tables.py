@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "measurements", "feed_payloads", "catalog_responses", "station_list",
     "wind_sectors", "source_config", "excluded_dates", "watermarks",
-    "ingestion_audit",
+    "ingestion_audit", "service_days",
 )
 
 

@@ -12,6 +12,8 @@ can be replayed without losing the table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +32,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def file_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, for readers other than Spark."""
+    fs, hpath = _hadoop_fs(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 def _delete_own(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this process created."""
     fs, hpath = _hadoop_fs(spark, path)
@@ -130,12 +138,21 @@ class Warehouse:
         _delete_own(self.spark, staging)
         return self.read_as(name, df)
 
-    def stash(self, name: str, df: DataFrame) -> DataFrame:
-        """Write an intermediate result to the scratch folder and read it back,
-        cutting its lineage; each call uses a new folder."""
-        path = f"{self.scratch_root}/{name}-{uuid.uuid4().hex}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    @contextmanager
+    def scratch(self) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Give a function that stores an intermediate result and reads it back,
+        cutting its lineage. What it stored is removed when the block ends."""
+        folder = f"{self.scratch_root}/work-{uuid.uuid4().hex}"
+
+        def keep(df: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            df.write.parquet(path)
+            return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+        try:
+            yield keep
+        finally:
+            _delete_own(self.spark, folder)
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         writer = _clustered(df, partition_by).write.mode("append")

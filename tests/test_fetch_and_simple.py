@@ -17,12 +17,20 @@ D = dt.date
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
+REQUESTS = ("source_key string, station_id int, api_type string, requested_start date, "
+            "requested_end date, fetch_start date, fetch_end date")
+
+
 class FlakyFetcher:
     """Fails with 503 on the first two calls per window, then answers; station 4 gets 404."""
 
     def __init__(self):
         self.calls = {}
 
+    @staticmethod
+    def unavailable(*request):
+        return 503, None
+
     def __call__(self, source_key, station_id, api_type, start, end):
         if station_id == 4:
             return 404, None
@@ -34,11 +42,8 @@ class FlakyFetcher:
 
 
 def test_fetch_retries_server_errors_only(spark):
-    req = spark.createDataFrame(
-        [("s8", 8, "INDICATOR", D(2026, 3, 9), D(2026, 3, 13)),
-         ("s4", 4, "INDICATOR", D(2026, 3, 9), D(2026, 3, 13)),
-         ("s5", 5, "INDICATOR", D(2026, 3, 9), D(2026, 3, 13))],
-        "source_key string, station_id int, api_type string, fetch_start date, fetch_end date")
+    days = (D(2026, 3, 10), D(2026, 3, 12), D(2026, 3, 9), D(2026, 3, 13))
+    req = spark.createDataFrame([(f"s{n}", n, "INDICATOR", *days) for n in (8, 4, 5)], REQUESTS)
     out = {r.source_key: r for r in fetch_windows(req, FlakyFetcher(), attempts=3,
                                                   backoff_base=0, max_parallel=1).collect()}
     assert (out["s8"].http_status, out["s8"].attempts, out["s8"].payload) == (200, 3, "[8]")
@@ -46,6 +51,27 @@ def test_fetch_retries_server_errors_only(spark):
     assert (out["s5"].http_status, out["s5"].attempts, out["s5"].retriable) == (None, 3, True)
 
 
+def long_requests_fail(source_key, station_id, api_type, start, end):
+    return (200, f"[{start}]") if (end - start).days < 9 else (503, None)
+
+
+def test_requests_that_keep_failing_are_split_until_all_days_are_fetched(spark):
+    req = spark.createDataFrame([("s1", 1, "INDICATOR", D(2026, 1, 2), D(2026, 2, 9), D(2026, 1, 1),
+                                  D(2026, 2, 10))], REQUESTS)
+    rows = fetch_windows(req, long_requests_fail, backoff_base=0).collect()
+    done = sorted((r.fetch_start, r.fetch_end) for r in rows if r.payload)
+    assert done[0][0] == D(2026, 1, 1) and done[-1][1] == D(2026, 2, 10)
+    assert all(b[0] == a[1] + dt.timedelta(days=1) for a, b in zip(done, done[1:]))
+    assert {r.requested_start for r in rows} == {D(2026, 1, 2)}
+    assert len(rows) == 2 * len(done) - 1
+
+
+def test_failing_windows_of_a_week_are_not_split(spark):
+    req = spark.createDataFrame([("s1", 1, "INDICATOR", *[D(2026, 1, 1), D(2026, 1, 14)] * 2)], REQUESTS)
+    rows = fetch_windows(req, FlakyFetcher.unavailable, backoff_base=0).collect()
+    assert sorted((r.fetch_end - r.fetch_start).days + 1 for r in rows) == [7, 7, 14]
+
+
 PAYLOAD_DDL = ("payload_id string, batch_id string, batch_seq bigint, source_key string, "
                "requested_start date, requested_end date, fetch_start date, fetch_end date, "
                "fetched_at timestamp, http_status int, attempts int, payload string")
@@ -90,6 +116,12 @@ def test_simple_loader_last_reading_wins_and_foreign_station_drops_payload(spark
 
 
 def test_landed_texts_are_source_texts(spark, sf001):
-    landed = jobs.fetch_windows(spark, sf001).where("payload is not null").select("payload").collect()
-    sources = {r.payload for r in spark.read.parquet(f"{sf001}/feed_payloads.parquet").select("payload").collect()}
-    assert landed and all(r.payload in sources for r in landed)
+    landed = jobs.fetch_windows(spark, sf001).where("payload is not null").collect()
+    days = {(r.source_key, r.service_day): r for r in spark.read.parquet(f"{sf001}/service_days.parquet").collect()}
+    assert landed
+    for r in landed:
+        held = [days.get((r.source_key, r.fetch_start + dt.timedelta(days=i)))
+                for i in range((r.fetch_end - r.fetch_start).days + 1)]
+        bodies = [d.fail_body for d in held if d and d.fail_status == 200 and d.fail_tries]
+        texts = [text for d in held if d for text in d.elements]
+        assert r.payload in bodies or (not bodies and r.payload == f"[{', '.join(texts)}]")

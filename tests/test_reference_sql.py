@@ -15,7 +15,7 @@ from aerolake.operators import sql as reference_sql
 from aerolake.plans import jobs
 
 TABLES = ["measurements", "feed_payloads", "catalog_responses", "station_list", "wind_sectors",
-          "source_config", "excluded_dates", "watermarks", "ingestion_audit"]
+          "source_config", "excluded_dates", "watermarks", "ingestion_audit", "service_days"]
 
 
 def _norm(v):
