@@ -35,7 +35,7 @@ def resolve_sources(source_config: DataFrame, station_catalog: DataFrame,
 
 def require_found(resolved: DataFrame) -> None:
     """Raise when any resolved source's station is missing from the catalog."""
-    missing = resolved.filter(~F.col("found")).select("source_key").limit(20).collect()
+    missing = resolved.filter(~F.col("found")).select("source_key").orderBy("source_key").collect()
     if missing:
         keys = ", ".join(r.source_key for r in missing)
         raise MissingStationError(f"stations missing from the catalog for sources: {keys}")

@@ -26,6 +26,7 @@ from aerolake.plans.star import StarSchema
 from aerolake.warehouse import Warehouse
 
 AUDIT_KEYS = ["batch_id", "source_key"]
+# A warning has over 25 characters, so more of them would be cut from the message anyway.
 WARNING_SAMPLE = 20
 
 

@@ -25,12 +25,11 @@ def _long(df: DataFrame, section: str, keys: list[str]) -> DataFrame:
 
 
 def warehouse_status(raw: DataFrame, audit: DataFrame | None, watermarks: DataFrame | None,
-                     completeness_limit: int = reports.DEFAULT_COMPLETENESS_LIMIT,
                      recent: int = reports.DEFAULT_RECENT_RUNS) -> DataFrame:
     parts = [
         _long(reports.measurement_totals(raw), "totals", []),
         _long(reports.coverage_by_source(raw), "coverage", ["source_type", "station_id"]),
-        _long(reports.completeness_top_k(raw, completeness_limit), "completeness",
+        _long(reports.indicator_completeness(raw), "completeness",
               ["source_type", "station_id", "indicator_code"]),
     ]
     if audit is not None:

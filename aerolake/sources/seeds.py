@@ -1,4 +1,4 @@
-"""Curated seed lists and ad-hoc CSV files."""
+"""Ad-hoc CSV files."""
 
 from __future__ import annotations
 
@@ -8,18 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     """Query a headed CSV file in place with inferred column types."""
     return spark.read.option("header", True).option("inferSchema", True).csv(path)
-
-
-def read_station_seed(spark: SparkSession, path: str) -> DataFrame:
-    """Station seed CSV with explicit types."""
-    schema = ("station_key string, source_type string, station_id int, station_name string, "
-              "city_name string, station_type string, station_code string, "
-              "is_default_station boolean")
-    return spark.read.option("header", True).schema(schema).csv(path)
-
-
-def read_wind_seed(spark: SparkSession, path: str) -> DataFrame:
-    """Wind sector seed CSV with explicit types."""
-    schema = ("sector_id int, sector_code string, sector_name string, min_degree double, "
-              "max_degree double, wraps_around boolean")
-    return spark.read.option("header", True).schema(schema).csv(path)
