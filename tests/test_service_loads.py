@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from aerolake.operators.limits import limit_value_report
 from aerolake.operators.reports import reconcile_feed
 from aerolake.operators.store import MeasurementStore
 from aerolake.plans import flat, jobs, service_loads
@@ -98,3 +99,16 @@ def test_old_flat_dimension_is_upgraded_once(spark, sf001, warehouse):
     highest = max(r.value_numeric for r in stored if r.indicator_code == "hum" and r.value_numeric is not None)
     assert max(r.hum for r in first if r.hum is not None) == highest
     assert all(r.day_short.strip() == r.day_name and r.month_short.strip() == r.month_name[:3] for r in first)
+
+
+def test_eight_hour_means_reach_over_midnight(spark):
+    """Ozone of two made-up days: 100, but 200 in the four hours before and after midnight."""
+    start = T(2025, 6, 1)
+    rows = [("air_quality", 1, start + dt.timedelta(hours=h), "o3", 200.0 if 20 <= h < 28 else 100.0)
+            for h in range(48)]
+    table = spark.createDataFrame(rows, "source_type string, station_id int, observed_at timestamp_ntz, "
+                                        "indicator_code string, value_numeric double")
+    # The first day has 19 means, as five hours lack values before them, and peaks at 150.
+    assert [tuple(r) for r in limit_value_report(table).collect()] == [(1, 2025, "o3", 2, 2, 200.0, 25, True)]
+    short = table.where("observed_at >= timestamp_ntz'2025-06-01 02:00:00'")
+    assert [r.valid_periods for r in limit_value_report(short).collect()] == [1]
