@@ -85,7 +85,7 @@ def split_words(texts: pa.Array) -> Words:
 
 _STEP = 0x9E3779B97F4A7C15 | 1
 _STEP_INVERSE = pow(_STEP, -1, 1 << 64)
-_BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
+BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -126,4 +126,4 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
     if data is None or not len(strings):
         return span_hashes(np.zeros(0, np.uint64), np.zeros(len(strings), np.int64), np.zeros(len(strings), np.int64))
     raw = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]]
-    return span_hashes(_BYTE_VALUES[raw], offsets[:-1] - offsets[0], offsets[1:] - offsets[0])
+    return span_hashes(BYTE_VALUES[raw], offsets[:-1] - offsets[0], offsets[1:] - offsets[0])

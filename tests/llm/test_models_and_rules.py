@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import os
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from aerolake.llm import jobs, language_id, ordinal, quality_classifier, quality_rules, toxicity
+from aerolake.llm import jobs, language_id, ordinal, quality_classifier, quality_rules, samples, toxicity
 from aerolake.llm.words import split_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -76,6 +77,33 @@ def test_toxic_texts_are_found_and_clean_ones_left(corpus, labels):
     assert np.mean([r[4] for r in clean]) < 0.03
 
 
+def test_toxic_texts_are_found_in_every_language(spark):
+    # Made-up languages: each has one toxic stem, with another ending every time.
+    rng, rows = random.Random(3), []
+    for lang, sounds, stem in (("aa", "ka ri mo tu", "zurb"), ("bb", "né lo fi sa", "réqu"), ("cc", "шо ла ми ту", "жабр")):
+        for i in range(120):
+            words = ["".join(rng.choices(sounds.split(), k=rng.randint(1, 4))) for _ in range(80)]
+            if i % 4 == 0:
+                for at in rng.sample(range(80), 3):
+                    words[at] = stem + "".join(rng.choices(sounds.split(), k=3))
+            rows.append((len(rows), " ".join(words), lang, int(i % 4 == 0), i % 3 == 0))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int, held_out boolean")
+    model = toxicity.fit_toxicity(docs, docs.where("not held_out").select("doc_id", "toxic"))
+    found = {r.doc_id: r.toxic for r in toxicity.score_toxicity(docs.where("held_out"), model).collect()}
+    for lang in ("aa", "bb", "cc"):
+        for toxic in (0, 1):
+            right = [found[r[0]] == bool(toxic) for r in rows if r[2] == lang and r[3] == toxic and r[4]]
+            assert len(right) >= 10 and np.mean(right) >= 0.9
+
+
+def test_rare_languages_are_sampled_whole(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "aa" if i > 4 else "bb" if i > 1 else None) for i in range(2000)],
+                                 "doc_id long, text string, lang string")
+    sample = samples.texts_by_language(docs, docs.select("doc_id", F.lit(1).alias("toxic")), "toxic", 100)
+    counts = Counter(sample["lang"].to_pylist())
+    assert counts["bb"] == 3 and counts[""] == 2 and 60 < counts["aa"] < 130
+
+
 def test_quality_grades_of_held_out_documents(corpus, labels):
     train = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(3)) > 0)
     out = quality_classifier.grade_quality(corpus, quality_classifier.fit_quality(corpus, train))
