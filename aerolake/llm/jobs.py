@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aerolake.llm import (
     bpe,
+    collocations,
     exact_dedup,
     language_id,
     packing,
@@ -18,6 +19,8 @@ from aerolake.llm import (
     simhash_dedup,
     substring_dedup,
     toxicity,
+    vector_search,
+    whitening,
 )
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -89,3 +92,19 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses when passages of 35 words or more that repeat are removed."""
     return substring_dedup.measure_repeats(_table(spark, folder, "documents"))
+
+
+def closest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth vector."""
+    return vector_search.best_matches(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the eight directions of largest variance, made equally wide."""
+    vectors = _table(spark, folder, "embeddings")
+    return whitening.whiten(vectors, whitening.fit_whitening(vectors))
