@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolake.llm.words import map_batches, text_slices
+from aerolake.llm.words import map_batches, mix, text_slices
 from aerolake.llm.workspace import Workspace
 
 LONGEST = 4
@@ -20,7 +20,7 @@ SLICE_BYTES = 8 << 20
 # Word positions whose subtrees one task builds at a time, and the most prefixes that are cut finer for it.
 POSITIONS_PER_GROUP = 2_000_000
 MOST_SPLIT = 1_000_000
-# Bits that tell frequent words from most others; tasks get all of them, 8 MB.
+# Bits that tell frequent words, or pairs of them, from most others; tasks get all of them, 8 MB.
 FILTER_BITS = 1 << 26
 BLOCK_BITS = 1 << 15
 
@@ -79,48 +79,70 @@ def count_words(docs: DataFrame) -> DataFrame:
     return parts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def word_filter(words: DataFrame) -> np.ndarray:
-    """A table of bits, of a set size, in which those of all ``words`` are set."""
-    bit = F.pmod(F.xxhash64("phrase"), F.lit(FILTER_BITS)) + 1
-    blocks = (words.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("block"))
+def bit_filter(keys: DataFrame, key: Column) -> np.ndarray:
+    """A table of bits, of a set size, in which those of all ``keys`` are set."""
+    bits = keys.select((F.pmod(key, F.lit(FILTER_BITS)) + 1).alias("bit"))
+    blocks = (bits.groupBy(F.bitmap_bucket_number("bit").alias("block"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")))
     table = np.zeros((FILTER_BITS // BLOCK_BITS, BLOCK_BITS // 8), np.uint8)
-    for block, bits in blocks.collect():
-        table[block - 1] = np.frombuffer(bits, np.uint8)
+    for block, packed in blocks.collect():
+        table[block - 1] = np.frombuffer(packed, np.uint8)
     return table.ravel()
 
 
-def _among(words: pa.Array, table: np.ndarray) -> np.ndarray:
-    bit = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words.cast(pa.large_binary()).to_pylist()),
-                      np.uint64, len(words)) % np.uint64(FILTER_BITS)
+def _among(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
+    bit = keys & np.uint64(FILTER_BITS - 1)
     return table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
-def suffixes(docs: DataFrame, table: np.ndarray, longest: int) -> DataFrame:
+def _linked(codes: np.ndarray, piece: np.ndarray, vocabulary: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word but the last, whether it and the next form a phrase of words in ``words``, and the pair's hash."""
+    keys = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in vocabulary.cast(pa.large_binary()).to_pylist()),
+                       np.uint64, len(vocabulary))
+    frequent, keys = _among(keys, words)[codes], keys[codes]
+    return (piece[1:] == piece[:-1]) & frequent[1:] & frequent[:-1], mix(mix(keys[:-1]) + keys[1:])
+
+
+def frequent_pairs(docs: DataFrame, words: np.ndarray, least: int) -> DataFrame:
+    """``pair``: hashes of two words that stand together ``least`` times, over all languages."""
+    sent = docs.sparkSession.sparkContext.broadcast(words)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, limit=SLICE_BYTES):
+            linked, pairs = _linked(*split_pieces(batch.column("text")), sent.value)
+            pairs, n = np.unique(pairs[linked], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"pair": pairs.view(np.int64), "n": n.astype(np.int32)})
+
+    return (map_batches(docs.select("text"), count, "pair long, n int").groupBy("pair").agg(F.sum("n").alias("n"))
+            .where(F.col("n") >= least).select("pair"))
+
+
+def suffixes(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, longest: int) -> DataFrame:
     """What follows each word position, up to ``longest`` words, with how often it does.
 
-    A suffix ends with its piece, and before a word that ``table`` lacks. Such
-    of a single word are left out. Returns ``lang``, ``phrase``, ``words``
-    (how many) and ``n``, a row for every different suffix of a slice of text.
+    A suffix ends with its piece, and before a word or a pair of words that
+    its table of bits lacks, as no frequent phrase goes on there. Such of a
+    single word are left out. Returns ``lang``, ``phrase``, ``words`` (how
+    many) and ``n``, a row for every different suffix of a slice of text.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(table)
+    sent = docs.sparkSession.sparkContext.broadcast((words, pairs))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in _by_language(batches):
             codes, piece, vocabulary = split_pieces(texts)
-            codes = np.where(_among(vocabulary, sent.value)[codes], codes + 1, 0) if len(codes) else codes
-            size = len(vocabulary) + 1
-            columns = np.zeros((longest, len(codes)), np.int64)
-            if len(codes):
-                columns[0] = codes
-            for i in range(1, min(longest, len(codes))):
-                goes_on = (piece[i:] == piece[:-i]) & (columns[i - 1, :-i] > 0)
-                columns[i, :-i] = np.where(goes_on, codes[i:], 0)
-            columns = columns[:, columns[1] > 0]
+            linked, keys = _linked(codes, piece, vocabulary, sent.value[0])
+            linked[linked] = _among(keys[linked], sent.value[1])
+            starts = np.flatnonzero(linked)
+            linked = np.concatenate([linked, np.zeros(longest, bool)])
+            columns = np.zeros((longest, len(starts)), np.int64)
+            goes_on = np.ones(len(starts), bool)
+            for i in range(longest):
+                columns[i, goes_on] = codes[starts[goes_on] + i] + 1
+                goes_on &= linked[starts + i]
             # Number the different suffixes word by word, so that keys stay below 64 bits.
             key = columns[0]
             for column in columns[1:]:
-                key = np.unique(key * size + column, return_inverse=True)[1]
+                key = np.unique(key * (len(vocabulary) + 1) + column, return_inverse=True)[1]
             _, first, n = np.unique(key, return_index=True, return_counts=True)
             chosen = columns[:, first]
             names = [vocabulary.take(pa.array(c - 1, mask=c == 0)).cast(pa.string()) for c in chosen]
@@ -191,7 +213,9 @@ def count_phrases(work: Workspace, docs: DataFrame, words: DataFrame, least: int
     frequent = words.where(F.col("n") >= least)
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     budget = max(budget, total // MOST_SPLIT)
-    found = work.table(suffixes(docs, word_filter(frequent), longest))
+    known = bit_filter(frequent, F.xxhash64("phrase"))
+    pairs = bit_filter(frequent_pairs(docs, known, least), F.col("pair"))
+    found = work.table(suffixes(docs, known, pairs, longest))
     split = _split_prefixes(work, found, words, budget, longest)
     dealt = found.withColumn("depth", F.lit(1))
     for depth, table in enumerate(split, 1):
