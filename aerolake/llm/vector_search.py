@@ -17,7 +17,7 @@ SCALE = 256
 # Queries are sent to the tasks in blocks of at most about so many bytes.
 QUERY_BYTES = 32 << 20
 QUERIES_AT_ONCE = 1024
-PAIRS_AT_ONCE = 1 << 18
+PAIRS_AT_ONCE = 1 << 14
 
 
 class Resolutions:
@@ -40,12 +40,14 @@ class Resolutions:
         return np.concatenate([parts.mean(2), parts.std(2)], 1) * np.sqrt(width)
 
 
-def exact_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def exact_products(a: np.ndarray, b: np.ndarray, small: bool = False) -> np.ndarray:
     """Inner products of matching rows of whole numbers, exact to 64 bits.
 
-    One factor is cut in two, so that no sum of doubles leaves the range in
-    which they are exact.
+    Unless they are known to be ``small``, one factor is cut in two, so that no
+    sum of doubles leaves the range in which they are exact.
     """
+    if small:
+        return np.einsum("ij,ij->i", a, b).astype(np.int64)
     high = np.floor(b / 4096)
     return (np.einsum("ij,ij->i", a, high).astype(np.int64) * 4096
             + np.einsum("ij,ij->i", a, b - high * 4096).astype(np.int64))
@@ -89,8 +91,9 @@ class Best:
 
     def _scores(self, found: Resolutions, query: np.ndarray, place: np.ndarray) -> np.ndarray:
         cuts = range(0, len(query), PAIRS_AT_ONCE)
+        small = self.queries.norms.max(initial=0) * found.norms.max(initial=0) < 2 ** 52
         parts = [exact_products(self.queries.vectors[query[i:i + PAIRS_AT_ONCE]],
-                                found.vectors[place[i:i + PAIRS_AT_ONCE]]) for i in cuts]
+                                found.vectors[place[i:i + PAIRS_AT_ONCE]], small) for i in cuts]
         return np.concatenate([np.zeros(0, np.int64), *parts])
 
     def _merge(self, query: np.ndarray, score: np.ndarray, ids: np.ndarray, no_id: np.ndarray) -> None:
