@@ -17,6 +17,7 @@ from aerolake.llm.workspace import Workspace
 LONGEST = 4
 NO_LANGUAGE = "und"
 SLICE_BYTES = 8 << 20
+PAIRS_HELD = 8 << 20
 # Word positions whose subtrees one task builds at a time, and the most prefixes that are cut finer for it.
 POSITIONS_PER_GROUP = 2_000_000
 MOST_SPLIT = 1_000_000
@@ -104,16 +105,27 @@ def _linked(codes: np.ndarray, piece: np.ndarray, vocabulary: pa.Array, words: n
 
 
 def frequent_pairs(docs: DataFrame, words: np.ndarray, least: int) -> DataFrame:
-    """``pair``: hashes of two words that stand together ``least`` times, over all languages."""
+    """``pair``: 32-bit hashes of two words that stand together ``least`` times, over all languages.
+
+    Pairs that share a hash are counted together, so none is missed.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.uint32)]
         for batch in text_slices(batches, limit=SLICE_BYTES):
             linked, pairs = _linked(*split_pieces(batch.column("text")), sent.value)
-            pairs, n = np.unique(pairs[linked], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"pair": pairs.view(np.int64), "n": n.astype(np.int32)})
+            held.append(pairs[linked].astype(np.uint32))
+            if sum(map(len, held)) >= PAIRS_HELD:
+                yield counted(held)
+                held = held[:1]
+        yield counted(held)
+
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        pairs, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_pydict({"pair": pairs.view(np.int32), "n": n.astype(np.int32)})
 
-    return (map_batches(docs.select("text"), count, "pair long, n int").groupBy("pair").agg(F.sum("n").alias("n"))
+    return (map_batches(docs.select("text"), count, "pair int, n int").groupBy("pair").agg(F.sum("n").alias("n"))
             .where(F.col("n") >= least).select("pair"))
 
 
@@ -223,7 +235,7 @@ def count_phrases(work: Workspace, docs: DataFrame, words: DataFrame, least: int
         dealt = (dealt.withColumn("above", _start(depth)).join(F.broadcast(over), ["lang", "above"], "left")
                  .withColumn("depth", F.col("depth") + F.coalesce("_over", F.lit(0))).drop("_over", "above"))
     groups = 1 + 2 * total // budget
-    dealt = dealt.withColumn("group", F.pmod(F.xxhash64("lang", _start(F.col("depth"))), F.lit(groups)))
+    dealt = dealt.withColumn("group", F.pmod(F.xxhash64("lang", _start(F.col("depth"))), F.lit(groups))).drop("words")
     nodes = (dealt.groupBy("group").applyInArrow(_grow_subtrees(least, longest), "lang string, phrase string, words int, n long")
              .select("lang", _start(F.col("words")).alias("phrase"), "words", "n"))
     for depth, table in enumerate(split[1:], 2):
