@@ -135,8 +135,9 @@ def fit_network(docs: DataFrame, per_language: int = 400, steps: int = 900, batc
     """Train on the words of about ``per_language`` documents of each ``lang`` of ``docs``.
 
     Every language gives as many words, in proportion to their frequency in it.
+    Documents are told apart by id and text, so they need no ids.
     """
-    sample = class_sample(docs.select("doc_id", "text", "lang"), "lang", "doc_id", per_language).toArrow()
+    sample = class_sample(docs.select("doc_id", "text", "lang"), "lang", per_language, "doc_id", "text").toArrow()
     languages = sorted(set(sample["lang"].to_pylist()))
     network = ByteNetwork.create(languages, seed)
     words = split_words(sample["text"].combine_chunks().cast(pa.string()))

@@ -15,7 +15,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: in
     Labels are sampled before they meet the documents, so only the few rows
     chosen are sent around and no text is shuffled.
     """
-    chosen = class_sample(labels.select("doc_id", label), label, "doc_id", per_class)
+    chosen = class_sample(labels.select("doc_id", label), label, per_class, "doc_id")
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", label).toArrow()
 
 
@@ -54,11 +54,12 @@ def even_limit(counts: list[int], total: int) -> float:
     return float(max(counts, default=0))
 
 
-def class_sample(rows: DataFrame, label: str, row_id: str, per_class: int) -> DataFrame:
+def class_sample(rows: DataFrame, label: str, per_class: int, *content: str) -> DataFrame:
     """About ``per_class`` rows of each value of ``label``, or all of a rarer one.
 
-    Rows are chosen by a hash of their id, so the sample does not depend on
-    the order or the partitioning of the input. Rows without a label are left out.
+    Rows are chosen by a hash of the columns ``content``, so the sample does
+    not depend on the order or the partitioning of the input. Rows equal in all
+    of them go together. Rows without a label are left out.
     """
     known = rows.where(F.col(label).isNotNull())
     counts = known.groupBy(label).count().collect()
@@ -67,4 +68,4 @@ def class_sample(rows: DataFrame, label: str, row_id: str, per_class: int) -> Da
     share = F.lit(None)
     for value, count in counts:
         share = F.when(F.col(label) == value, int(SHARES * min(1.0, per_class / count))).otherwise(share)
-    return known.where(F.pmod(F.xxhash64(F.col(row_id), F.lit(1)), F.lit(SHARES)) < share)
+    return known.where(F.pmod(F.xxhash64(*content, F.lit(1)), F.lit(SHARES)) < share)

@@ -106,16 +106,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) ->
     id reachable over links. Equal fingerprints are one point of the join, so
     a large group of copies adds no pairs. Null, empty and blank texts have
     fingerprint zero and link like any other; rows without an id take part
-    and reach the smallest id of their component.
+    and reach the smallest id of their component, null if it has none. Repeated
+    rows share their fingerprint; an empty table gives an empty result.
     """
     with Workspace(docs.sparkSession) as work:
         prints = work.table(fingerprints(docs, shingle))
-        # A point without any id is left out of the join: it can neither be named nor be reached.
         points = work.table(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
-        named = points.where(F.col("id").isNotNull())
-        members = connected_components(work, near_pairs(named, max_distance))
-        classes = (points.join(members, points["id"] == members["node"], "left")
-                   .select("fingerprint", F.coalesce("component", "id").alias("component_id")))
+        members = connected_components(work, near_pairs(
+            points.select(F.col("fingerprint").alias("id"), "fingerprint"), max_distance))
+        linked = (points.join(members, points["fingerprint"] == members["node"], "left")
+                  .select("fingerprint", "id", F.coalesce("component", "fingerprint").alias("component")))
+        least = linked.groupBy("component").agg(F.min("id").alias("component_id"))
+        classes = linked.join(least, "component").select("fingerprint", "component_id")
         found = prints.join(classes, "fingerprint")
         return work.result(found.select(
             "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))

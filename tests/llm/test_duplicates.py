@@ -82,6 +82,19 @@ def test_near_duplicates_match_brute_force(odd_docs):
         (i, f"{prints[i]:016x}", groups[i]) for i in prints}
 
 
+def test_rows_without_ids_link_others(spark):
+    """The middle text is near both outer ones, which are too far apart to link by themselves."""
+    words = [f"w{i}" for i in range(400)]
+    chain = [" ".join(words[:i] + ["other"] * i + words[2 * i:]) for i in range(0, 9)]
+    prints = [brute_fingerprint(t) for t in chain]
+    distance = lambda a, b: (prints[a] ^ prints[b]).bit_count()
+    a, b, c = next((a, b, c) for a in range(9) for b in range(9) for c in range(9)
+                   if distance(a, c) > 4 >= max(distance(a, b), distance(b, c)))
+    docs = spark.createDataFrame([(5, chain[a]), (None, chain[b]), (3, chain[c]), (None, "alone")], "doc_id long, text string")
+    assert {(r.doc_id, r.component_id) for r in near_duplicates(docs).collect()} == {
+        (5, 3), (None, 3), (3, 3), (None, None)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(7, 7), (300, 200)]
     with Workspace(spark) as work:

@@ -155,3 +155,10 @@ def test_order_of_rules_does_not_change_the_verdict(odd_texts):
 def test_clean_documents_pass_the_rules(corpus, labels):
     good = quality_rules.judge_quality(corpus).join(labels.where("quality = 1 and toxic = 0"), "doc_id")
     assert good.where("kept or n_words < 10").count() >= 0.98 * good.count()
+
+
+def test_samples_without_ids_hold_every_class(corpus):
+    docs = corpus.select(F.lit(None).cast("long").alias("doc_id"), "text", "lang")
+    counts = {r.lang: r["count"] for r in samples.class_sample(docs, "lang", 20, "doc_id", "text").groupBy("lang").count().collect()}
+    assert set(counts) == {r.lang for r in corpus.where("lang is not null").select("lang").distinct().collect()}
+    assert max(counts.values()) < 60
