@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +28,11 @@ from aerolake.plans import loads, service_loads, simple, status
 from aerolake.plans.staging import FeedStaging
 from aerolake.plans.star import FACT_PARTITION, StarSchema
 from aerolake.streaming import ingest as ingest_stream
-from aerolake.sources import catalogs, feed, fetch, seeds
+from aerolake.sources import archive, catalogs, feed, seeds
 from aerolake.sources.tables import Tables
-from aerolake.warehouse import Warehouse, file_uri, session_warehouse
+from aerolake.warehouse import Warehouse, session_warehouse
 
 
-# The recorded service answers eight requests at a time and needs no pause between tries.
-RECORDED_FETCHING = {"backoff_base": 0, "max_parallel": 8}
 DEFAULT_SERVICE_START, DEFAULT_SERVICE_END = dt.date(2024, 12, 1), dt.date(2025, 11, 30)
 DEFAULT_SERVICE_INSTANT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 # Defaults of the scheduled jobs: the open day, the run instant and backfill range.
@@ -532,26 +531,25 @@ def advance_watermarks(spark: SparkSession, root: str) -> DataFrame:
 
 def _load_inputs(t: Tables) -> loads.LoadInputs:
     return loads.LoadInputs(t.feed_payloads, t.source_config, t.catalog_responses,
-                            t.station_list, t.wind_sectors, t.watermarks)
+                            t.station_list, t.wind_sectors, t.watermarks, t.measurements)
 
 
-def _recorded_service(t: Tables) -> fetch.RecordedFetcher:
-    return fetch.RecordedFetcher(file_uri(t.spark, t.path("service_days")))
+def _recorded_service(t: Tables) -> service_loads.Service:
+    return partial(archive.answer_requests, days=t.service_days)
 
 
-def _seeded_warehouse(spark: SparkSession, root: str, job: str) -> tuple[Tables, Warehouse]:
-    """A new warehouse for one run of a load job, holding the given measurement
-    table as its current state (each run gets its own folder, so runs never
-    see each other's tables)."""
-    t = _tables(spark, root)
-    wh = _warehouse(spark, root, f"{job}/{uuid.uuid4().hex}")
-    store.MeasurementStore(wh).replace_all(t.measurements)
-    return t, wh
+def _new_warehouse(spark: SparkSession, root: str, job: str) -> tuple[Tables, Warehouse]:
+    """The given tables and an empty warehouse for one run of a load job.
+
+    The run starts from the given measurement table and writes only the days
+    it changes. Each run has its own folder, so runs never see each other's tables.
+    """
+    return _tables(spark, root), _warehouse(spark, root, f"{job}/{uuid.uuid4().hex}")
 
 
 def ingest_range(spark: SparkSession, root: str) -> DataFrame:
     """Load every landed batch into the measurement table; audit and quarantine."""
-    t, wh = _seeded_warehouse(spark, root, "ingest_range")
+    t, wh = _new_warehouse(spark, root, "ingest_range")
     return loads.ingest_range(_load_inputs(t), wh, DEFAULT_RUN_INSTANT)
 
 
@@ -564,13 +562,13 @@ def ingest_dry_run(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, root: str) -> DataFrame:
     """One scheduled hourly run as of the default day; returns the watermarks after it."""
-    t, wh = _seeded_warehouse(spark, root, "incremental_load")
+    t, wh = _new_warehouse(spark, root, "incremental_load")
     return loads.incremental_load(_load_inputs(t), wh, DEFAULT_TODAY, DEFAULT_RUN_INSTANT)
 
 
 def backfill_load(spark: SparkSession, root: str) -> DataFrame:
     """Backfill from the default start to today in 30-day chunks; returns the watermarks."""
-    t, wh = _seeded_warehouse(spark, root, "backfill_load")
+    t, wh = _new_warehouse(spark, root, "backfill_load")
     return loads.backfill_load(_load_inputs(t), wh, DEFAULT_BACKFILL_START, None, DEFAULT_TODAY,
                                DEFAULT_RUN_INSTANT)
 
@@ -604,42 +602,42 @@ def simple_station_load(spark: SparkSession, root: str) -> DataFrame:
 def stream_ingest_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Land the payloads as files, stream them into the measurement table in
     micro-batches, and return the table afterwards."""
-    t, wh = _seeded_warehouse(spark, root, "stream_ingest_payloads")
+    t, wh = _new_warehouse(spark, root, "stream_ingest_payloads")
     run = uuid.uuid4().hex
     landing = wh.path(f"_landing/{run}")
     payloads = t.feed_payloads
     payloads.write.mode("overwrite").parquet(landing)
     ingest_stream.stream_ingest(spark, landing, payloads.schema, wh, t.source_config,
-                                t.catalog_responses, wh.path(f"_checkpoints/{run}"))
-    return store.MeasurementStore(wh).read()
+                                t.catalog_responses, wh.path(f"_checkpoints/{run}"), base=t.measurements)
+    return store.MeasurementStore(wh, t.measurements).read()
 
 
 def fetch_windows(spark: SparkSession, root: str) -> DataFrame:
     """Fetch every source's safe windows of the default range and land the texts.
 
-    The recorded service answers, so the job runs without network access.
+    The archive of recorded days answers, so the job runs without network access.
     """
     t = _tables(spark, root)
     requests = service_loads.range_requests(t.source_config, t.excluded_dates, DEFAULT_SERVICE_START,
                                             DEFAULT_SERVICE_END)
-    fetched = fetch.fetch_windows(requests, _recorded_service(t), **RECORDED_FETCHING)
+    fetched = _recorded_service(t)(requests)
     return _warehouse(spark, root, "fetch_windows").replace("landed_payloads", fetched)
 
 
 def load_date_range(spark: SparkSession, root: str) -> DataFrame:
     """Load the default range of every source from the recorded service; return the measurements."""
-    t, wh = _seeded_warehouse(spark, root, "load_date_range")
+    t, wh = _new_warehouse(spark, root, "load_date_range")
     return service_loads.load_date_range(
         _load_inputs(t), t.excluded_dates, wh, _recorded_service(t), DEFAULT_SERVICE_START,
-        DEFAULT_SERVICE_END, DEFAULT_SERVICE_INSTANT, refresh_dimensions=True, **RECORDED_FETCHING)
+        DEFAULT_SERVICE_END, DEFAULT_SERVICE_INSTANT, refresh_dimensions=True)
 
 
 def reload_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Refetch the days of the default range that lack hours; report what healed."""
-    t, wh = _seeded_warehouse(spark, root, "reload_gaps")
+    t, wh = _new_warehouse(spark, root, "reload_gaps")
     return service_loads.reload_gaps(
         _load_inputs(t), t.excluded_dates, wh, _recorded_service(t), DEFAULT_SERVICE_START,
-        DEFAULT_SERVICE_END, DEFAULT_SERVICE_INSTANT, **RECORDED_FETCHING)
+        DEFAULT_SERVICE_END, DEFAULT_SERVICE_INSTANT)
 
 
 def reconcile_feed(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ repeatable.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +32,11 @@ WARNING_SAMPLE = 20
 
 @dataclass
 class LoadInputs:
-    """The tables a load reads."""
+    """The tables a load reads.
+
+    ``measurements`` is the measurement table as it was before the warehouse
+    took over; see :class:`aerolake.operators.store.MeasurementStore`.
+    """
 
     feed_payloads: DataFrame
     source_config: DataFrame
@@ -40,6 +44,7 @@ class LoadInputs:
     station_list: DataFrame | None = None
     wind_sectors: DataFrame | None = None
     watermarks: DataFrame | None = None
+    measurements: DataFrame | None = None
 
 
 def _staging(inputs: LoadInputs, payloads: DataFrame) -> FeedStaging:
@@ -116,7 +121,7 @@ def ingest_range(inputs: LoadInputs, warehouse: Warehouse, load_instant,
     fs = _staging(inputs, payloads)
     if dry_run:
         return dry_run_counts(fs)
-    store = st.MeasurementStore(warehouse)
+    store = st.MeasurementStore(warehouse, inputs.measurements)
     with warehouse.scratch() as keep:
         fs.store(keep)
         winners = keep(winner_rows(fs))
@@ -144,7 +149,7 @@ def _publish_and_check(inputs: LoadInputs, warehouse: Warehouse, gate_scope: str
     """
     if gate_scope not in ("all", "touched"):
         raise ValueError(f"unknown gate scope {gate_scope!r}")
-    store = st.MeasurementStore(warehouse)
+    store = st.MeasurementStore(warehouse, inputs.measurements)
     star = StarSchema(store.read_partitioned(), inputs.station_list, inputs.wind_sectors)
     touched = warehouse.read("touched_days") if warehouse.exists("touched_days") else None
     star.publish(warehouse, register_views=False, touched_days=touched)
@@ -166,8 +171,7 @@ def incremental_load(inputs: LoadInputs, warehouse: Warehouse, today: dt.date, r
     payloads = inputs.feed_payloads.join(broadcast_if_small(plan), "source_key", "inner").filter(
         (F.col("requested_start") >= F.col("from_date"))
         & (F.col("requested_end") <= F.col("to_date"))).drop("from_date", "to_date")
-    loaded = LoadInputs(payloads, inputs.source_config, inputs.catalog_responses)
-    ingest_range(loaded, warehouse, run_instant)
+    ingest_range(replace(inputs, feed_payloads=payloads), warehouse, run_instant)
     if not _publish_and_check(inputs, warehouse, gate_scope):
         return inputs.watermarks
     advanced = wms.advance_watermarks(inputs.watermarks, wms.incremental_candidates(windows),
@@ -189,8 +193,7 @@ def backfill_load(inputs: LoadInputs, warehouse: Warehouse, start: dt.date, end:
     # Each chunk is a batch of this run, with its own audit row per source.
     payloads = payloads.withColumn("batch_id", F.concat(
         F.lit(f"backfill {run_instant} "), F.col("chunk_start").cast("string"))).drop("chunk_start", "chunk_end")
-    loaded = LoadInputs(payloads, inputs.source_config, inputs.catalog_responses)
-    ingest_range(loaded, warehouse, run_instant)
+    ingest_range(replace(inputs, feed_payloads=payloads), warehouse, run_instant)
     gate_open = _publish_and_check(inputs, warehouse)
     if not (advance and gate_open):
         return inputs.watermarks

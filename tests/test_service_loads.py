@@ -21,13 +21,13 @@ START, END = D(2025, 10, 1), D(2025, 11, 30)
 def _load(t, warehouse, start=START, end=END, **options):
     return service_loads.load_date_range(
         jobs._load_inputs(t), t.excluded_dates, warehouse, jobs._recorded_service(t), start, end, RUN,
-        backoff_base=0, **options)
+        **options)
 
 
 def test_date_range_load_changes_only_safe_days_and_repeats(spark, sf001, warehouse):
     t = Tables(spark, sf001)
-    MeasurementStore(warehouse).replace_all(t.measurements)
-    before = {tuple(r) for r in t.measurements.select(*MeasurementStore(warehouse).read().columns).collect()}
+    stored = MeasurementStore(warehouse, t.measurements)
+    before = {tuple(r) for r in stored.read().collect()}
     first = [tuple(r) for r in _load(t, warehouse, refresh_dimensions=True).collect()]
     again = [tuple(r) for r in _load(t, warehouse).collect()]
     assert Counter(first) == Counter(again) and len(first) > len(before)
@@ -35,12 +35,15 @@ def test_date_range_load_changes_only_safe_days_and_repeats(spark, sf001, wareho
     excluded = {(r.source_key, r.excluded_date) for r in t.excluded_dates.collect()}
     changed = {r[:3] for r in set(first) ^ before}
     assert changed
+    # Only days that changed are written; all others stay in the given table.
+    written = {(r.source_type, r.observed_day) for r in MeasurementStore(warehouse).read_partitioned().collect()}
+    assert written == {(source_type, observed_at.date()) for source_type, _, observed_at in changed}
     for source_type, station_id, observed_at in changed:
         assert START <= observed_at.date() <= END
         assert (station[source_type, station_id], observed_at.date()) not in excluded
     assert {r[0] for r in warehouse.read("ingestion_audit").select("source_key").collect()} == set(station.values())
     times = warehouse.read("observed_times")
-    assert times.count() == MeasurementStore(warehouse).read().select("observed_at").distinct().count()
+    assert times.count() == stored.read().select("observed_at").distinct().count()
 
 
 def test_bad_ranges_and_dry_runs_write_nothing(spark, sf001, warehouse):
