@@ -52,16 +52,22 @@ def span_days(start: str, end: str):
 
 def run_summary(payloads_with_source: DataFrame, rejections: DataFrame, accepted: DataFrame,
                 dedup: DataFrame, coverage: DataFrame,
-                keys: list[str] | None = None) -> DataFrame:
+                keys: list[str] | None = None, all_errors: bool = False) -> DataFrame:
     """Per configured source (or per ``keys``, e.g. batch and source): windows,
     failed and split fetches, rejected payloads, rows read, kept and trimmed,
-    duplicates and coverage warnings."""
+    duplicates and coverage warnings.
+
+    A fetch without text has failed if its window is too short to split. With
+    ``all_errors``, client errors have failed at any length, and timeouts
+    (status 0) count as split like server errors.
+    """
     keys = keys or ["source_key"]
     p = payloads_with_source.filter(F.col("configured"))
     fetch_days = span_days("fetch_start", "fetch_end")
-    # A request that timed out has status 0. Client errors are final at any length.
-    server_error = F.col("http_status").between(500, 599) | (F.col("http_status") == 0)
-    final = (fetch_days <= MIN_SPLIT_DAYS) | F.col("http_status").between(400, 499)
+    server_error, final = F.col("http_status").between(500, 599), fetch_days <= MIN_SPLIT_DAYS
+    if all_errors:
+        server_error |= F.col("http_status") == 0
+        final |= F.col("http_status").between(400, 499)
     per_payload = p.groupBy(*keys).agg(
         F.count_distinct(F.struct("batch_seq", "requested_start", "requested_end"))
         .alias("windows_requested"),

@@ -8,6 +8,7 @@ anti-joins the small distinct set against the dimension.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 from typing import Mapping
 
@@ -53,6 +54,8 @@ RELATIONSHIPS = [
     ("fct_pollen_daily", "date_key", "dim_date", "date_key"),
 ]
 
+FACTS = ["fct_air_quality_hourly", "fct_pollen_daily"]
+
 # Composite keys that must not repeat.
 GRAINS = {
     "raw": ["source_type", "station_id", "observed_at", "indicator_code", "local_hour_occurrence"],
@@ -74,18 +77,24 @@ def _as_text(df: DataFrame, col: str):
     return c.cast("string")
 
 
-def check_not_null(relations: Mapping[str, DataFrame]) -> DataFrame:
-    """Null count per declared required column; one aggregate pass per relation."""
+def _null_counts(relations: Mapping[str, DataFrame], names: Iterable[str], by: list[str]) -> DataFrame:
     frames = []
-    for rel, cols in NOT_NULL.items():
-        counts = relations[rel].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        stacked = counts.select(F.explode(F.array(*[
+    for rel in names:
+        cols = NOT_NULL[rel]
+        # Prefixed, as a required column may also be one of the grouping columns.
+        counts = relations[rel].groupBy(*by).agg(*[F.count_if(F.col(c).isNull()).alias(f"_n_{c}") for c in cols])
+        stacked = counts.select(*by, F.explode(F.array(*[
             F.struct(F.lit(f"not_null:{rel}.{c}").alias("check_name"),
-                     F.col(c).cast("long").alias("violations")) for c in cols])).alias("r"))
-        frames.append(stacked.select("r.check_name", "r.violations"))
+                     F.col(f"_n_{c}").cast("long").alias("violations")) for c in cols])).alias("r"))
+        frames.append(stacked.select(*by, "r.check_name", "r.violations"))
     return _union(frames)
 
 
+def check_not_null(relations: Mapping[str, DataFrame]) -> DataFrame:
+    """Null count per declared required column; one aggregate pass per relation."""
+    return _null_counts(relations, NOT_NULL, [])
+
+
 def check_unique(relations: Mapping[str, DataFrame]) -> DataFrame:
     frames = []
     for rel, col in UNIQUE:
@@ -98,30 +107,39 @@ def check_unique(relations: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def check_accepted_values(relations: Mapping[str, DataFrame]) -> DataFrame:
+def _unaccepted_values(relations: Mapping[str, DataFrame], by: list[str]) -> DataFrame:
     staged = relations["stage_measurements"]
     bad = (staged.filter(F.col("source_type").isNotNull()
                          & ~F.col("source_type").isin(ACCEPTED_SOURCE_TYPES))
-           .groupBy("source_type").agg(F.count(F.lit(1)).alias("occurrences")))
-    return bad.select(F.lit("accepted_values:stage_measurements.source_type").alias("check_name"),
+           .groupBy(*by, "source_type").agg(F.count(F.lit(1)).alias("occurrences")))
+    return bad.select(*by, F.lit("accepted_values:stage_measurements.source_type").alias("check_name"),
                       F.col("source_type").alias("value"), "occurrences")
 
 
+def check_accepted_values(relations: Mapping[str, DataFrame]) -> DataFrame:
+    return _unaccepted_values(relations, [])
+
+
+def _used_keys(relations: Mapping[str, DataFrame], fact: str, by: list[str]) -> DataFrame:
+    """Every non-null dimension key of a fact, read once for all its keys."""
+    f = relations[fact]
+    keys = f.select(*by, F.explode(F.array(*[
+        F.struct(F.lit(f"relationships:{fact}.{col}").alias("check_name"),
+                 _as_text(f, col).alias("value")) for own, col, _, _ in RELATIONSHIPS if own == fact])).alias("k"))
+    return (keys.select(*by, "k.*").filter(F.col("value").isNotNull()).groupBy(*by, "check_name", "value")
+            .agg(F.count(F.lit(1)).alias("occurrences")))
+
+
+def _without_dimension(used: DataFrame, relations: Mapping[str, DataFrame], fact: str) -> DataFrame:
+    known = _union([relations[dim].select(F.lit(f"relationships:{fact}.{col}").alias("check_name"),
+                                          _as_text(relations[dim], dim_col).alias("value"))
+                    for own, col, dim, dim_col in RELATIONSHIPS if own == fact])
+    return used.join(known, ["check_name", "value"], "left_anti")
+
+
 def check_relationships(relations: Mapping[str, DataFrame]) -> DataFrame:
-    """Fact keys without a row in their dimension; each fact is read once for all its keys."""
-    frames = []
-    for fact in dict.fromkeys(r[0] for r in RELATIONSHIPS):
-        f, own = relations[fact], [r for r in RELATIONSHIPS if r[0] == fact]
-        keys = f.select(F.explode(F.array(*[
-            F.struct(F.lit(f"relationships:{fact}.{col}").alias("check_name"),
-                     _as_text(f, col).alias("value")) for _, col, _, _ in own])).alias("k"))
-        used = (keys.select("k.*").filter(F.col("value").isNotNull()).groupBy("check_name", "value")
-                .agg(F.count(F.lit(1)).alias("occurrences")))
-        known = _union([relations[dim].select(F.lit(f"relationships:{fact}.{col}").alias("check_name"),
-                                              _as_text(relations[dim], dim_col).alias("value"))
-                        for _, col, dim, dim_col in own])
-        frames.append(used.join(known, ["check_name", "value"], "left_anti"))
-    return _union(frames)
+    """Fact keys without a row in their dimension."""
+    return _union([_without_dimension(_used_keys(relations, fact, []), relations, fact) for fact in FACTS])
 
 
 def check_grain(relations: Mapping[str, DataFrame]) -> DataFrame:
@@ -136,6 +154,40 @@ def check_grain(relations: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def day_findings(relations: Mapping[str, DataFrame]) -> DataFrame:
+    """What the checks of facts, views and raw rows find on each day.
+
+    Returns ``observed_date``, ``check_name``, ``value`` and ``occurrences``:
+    null counts and repeated keys (without a value), values that are not
+    accepted, and all dimension keys in use. Every row and every key that may
+    not repeat belongs to one day, so days can be replaced one by one.
+    """
+    by = ["observed_date"]
+    dated = {**relations, "raw": relations["raw"].withColumn("observed_date", F.to_date("observed_at"))}
+    nulls = _null_counts(dated, [n for n in NOT_NULL if not n.startswith("dim_")], by)
+    repeated = [dated[rel].groupBy(*by, *keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+                .groupBy(*by).agg(F.count(F.lit(1)).alias("occurrences"))
+                .select(*by, F.lit(f"grain:{rel}").alias("check_name"), F.lit(None).cast("string").alias("value"),
+                        "occurrences") for rel, keys in GRAINS.items()]
+    return _union([nulls.select(*by, "check_name", F.lit(None).cast("string").alias("value"),
+                                F.col("violations").alias("occurrences")),
+                   _unaccepted_values(dated, by), *[_used_keys(dated, fact, by) for fact in FACTS], *repeated])
+
+
+def gate_from_findings(findings: DataFrame, relations: Mapping[str, DataFrame]) -> DataFrame:
+    """The quality gate over all days of ``findings`` and the dimensions among ``relations``."""
+    kind = F.substring_index("check_name", ":", 1)
+    counted = findings.filter(kind.isin("not_null", "grain")).groupBy("check_name").agg(
+        F.sum("occurrences").alias("violations"))
+    values = findings.filter(kind.isin("accepted_values", "relationships")).select("check_name", "value").distinct()
+    unaccepted = values.filter(F.col("check_name").startswith("accepted_values"))
+    unknown = [_without_dimension(values.filter(F.col("check_name").startswith(f"relationships:{fact}.")), relations, fact)
+               for fact in FACTS]
+    dimensions = _null_counts(relations, [n for n in NOT_NULL if n.startswith("dim_")], [])
+    rows = _union([unaccepted, *unknown, check_unique(relations).select("check_name", "value")])
+    return _verdict(_union([counted, dimensions, rows.groupBy("check_name").agg(F.count(F.lit(1)).alias("violations"))]))
+
+
 def check_catalog() -> list[tuple[str, str]]:
     """Every declared check as (check_name, kind)."""
     out = [(f"not_null:{r}.{c}", "not_null") for r, cols in NOT_NULL.items() for c in cols]
@@ -148,18 +200,15 @@ def check_catalog() -> list[tuple[str, str]]:
 
 def run_quality_gate(relations: Mapping[str, DataFrame]) -> DataFrame:
     """Violation count per declared check; the gate is open only if all pass."""
-    spark = next(iter(relations.values())).sparkSession
-    catalog = spark.createDataFrame(check_catalog(), "check_name string, kind string")
     not_null = check_not_null(relations).select("check_name", "violations")
-    counted = _union([
-        check_unique(relations).groupBy("check_name").agg(F.count(F.lit(1)).alias("violations")),
-        check_accepted_values(relations).groupBy("check_name").agg(
-            F.count(F.lit(1)).alias("violations")),
-        check_relationships(relations).groupBy("check_name").agg(
-            F.count(F.lit(1)).alias("violations")),
-        check_grain(relations).groupBy("check_name").agg(F.count(F.lit(1)).alias("violations")),
-    ])
-    found = not_null.unionByName(counted)
+    return _verdict(_union([not_null, *[
+        check(relations).groupBy("check_name").agg(F.count(F.lit(1)).alias("violations"))
+        for check in (check_unique, check_accepted_values, check_relationships, check_grain)]]))
+
+
+def _verdict(found: DataFrame) -> DataFrame:
+    """Every declared check with its violations in ``found``, if any."""
+    catalog = found.sparkSession.createDataFrame(check_catalog(), "check_name string, kind string")
     gate = catalog.join(found, "check_name", "left").select(
         "check_name", "kind", F.coalesce("violations", F.lit(0)).cast("long").alias("violations"))
     gate = gate.withColumn("passed", F.col("violations") == 0)

@@ -25,6 +25,8 @@ from aerolake.plans.staging import FeedStaging
 from aerolake.plans.star import StarSchema
 from aerolake.warehouse import Warehouse
 
+# What the quality checks found on each day.
+LEDGER = "quality_ledger"
 AUDIT_KEYS = ["batch_id", "source_key"]
 # A warning has over 25 characters, so more of them would be cut from the message anyway.
 WARNING_SAMPLE = 20
@@ -66,7 +68,7 @@ def _audit(fs: FeedStaging, created_at) -> DataFrame:
     coverage = feed_reports.window_coverage(fs.with_source, fs.staged)
     dedup = feed_reports.dedup_summary(fs.staged, fs.winners(), AUDIT_KEYS)
     summary = feed_reports.run_summary(fs.with_source, fs.rejections, fs.accepted_elements, dedup,
-                                       coverage, AUDIT_KEYS)
+                                       coverage, AUDIT_KEYS, all_errors=True)
     bad = coverage.filter(F.col("status") != "covered")
     rank = F.row_number().over(Window.partitionBy(*AUDIT_KEYS).orderBy("requested_start"))
     sample = (bad.withColumn("_r", rank).filter(F.col("_r") <= WARNING_SAMPLE)
@@ -130,7 +132,11 @@ def ingest_range(inputs: LoadInputs, warehouse: Warehouse, load_instant,
             touched = touched.unionByName(warehouse.read("touched_days"))
         warehouse.rewrite("touched_days", touched.distinct())
         merged = store.upsert(winners, load_instant)
-        warehouse.append("quarantine", fs.rejections.withColumn(
+        rejected = fs.rejections
+        if warehouse.exists("quarantine"):
+            known = warehouse.read("quarantine").select("batch_id", "payload_id", "reason")
+            rejected = rejected.join(known, ["batch_id", "payload_id", "reason"], "left_anti")
+        warehouse.append("quarantine", rejected.withColumn(
             "quarantined_at", F.lit(load_instant).cast("timestamp")))
         audit = _audit(fs, load_instant)
         if warehouse.exists("ingestion_audit"):
@@ -139,23 +145,21 @@ def ingest_range(inputs: LoadInputs, warehouse: Warehouse, load_instant,
     return merged
 
 
-def _publish_and_check(inputs: LoadInputs, warehouse: Warehouse, gate_scope: str = "all") -> bool:
-    """Rebuild the marts from the stored measurements (facts only for the days
-    the load touched) and run every check.
+def publish_and_check(inputs: LoadInputs, warehouse: Warehouse) -> bool:
+    """Rebuild the marts from the stored measurements and run every check.
 
-    ``gate_scope`` 'all' checks the whole warehouse; 'touched' checks the raw
-    table and the facts only on the days the load touched (dimensions whole),
-    which keeps an hourly run's checks in proportion to the hour's data.
+    Facts are rebuilt and checked only for the days that loads have touched.
+    The findings of all other days come from the ``quality_ledger`` table, so
+    the verdict is that of a check of the whole warehouse.
     """
-    if gate_scope not in ("all", "touched"):
-        raise ValueError(f"unknown gate scope {gate_scope!r}")
-    store = st.MeasurementStore(warehouse, inputs.measurements)
-    star = StarSchema(store.read_partitioned(), inputs.station_list, inputs.wind_sectors)
+    measurements = st.MeasurementStore(warehouse, inputs.measurements)
+    star = StarSchema(measurements.read_partitioned(), inputs.station_list, inputs.wind_sectors)
     touched = warehouse.read("touched_days") if warehouse.exists("touched_days") else None
     star.publish(warehouse, register_views=False, touched_days=touched)
-    checked = star.for_days(touched) if gate_scope == "touched" and touched is not None else star
-    gate = quality.run_quality_gate(checked.relations())
-    warehouse.replace("quality_gate", gate)
+    patched = touched is not None and warehouse.exists(LEDGER)
+    findings = quality.day_findings((star.for_days(touched) if patched else star).relations())
+    ledger = warehouse.rewrite(LEDGER, findings, partition_by=["observed_date"], only_touched_partitions=patched)
+    warehouse.replace("quality_gate", quality.gate_from_findings(ledger, star.relations()))
     passed = bool(warehouse.read("quality_gate").agg(F.bool_and("passed")).first()[0])
     if passed and touched is not None:
         warehouse.rewrite("touched_days", touched.limit(0))
@@ -163,7 +167,7 @@ def _publish_and_check(inputs: LoadInputs, warehouse: Warehouse, gate_scope: str
 
 
 def incremental_load(inputs: LoadInputs, warehouse: Warehouse, today: dt.date, run_instant,
-                     max_days: int = wms.DEFAULT_MAX_DAYS, gate_scope: str = "all") -> DataFrame:
+                     max_days: int = wms.DEFAULT_MAX_DAYS) -> DataFrame:
     """Plan, load, rebuild, check, and only then advance the watermarks."""
     resolved = wms.resolve_watermarks(inputs.source_config, inputs.watermarks)
     windows = wms.incremental_windows(resolved, today, max_days)
@@ -172,7 +176,7 @@ def incremental_load(inputs: LoadInputs, warehouse: Warehouse, today: dt.date, r
         (F.col("requested_start") >= F.col("from_date"))
         & (F.col("requested_end") <= F.col("to_date"))).drop("from_date", "to_date")
     ingest_range(replace(inputs, feed_payloads=payloads), warehouse, run_instant)
-    if not _publish_and_check(inputs, warehouse, gate_scope):
+    if not publish_and_check(inputs, warehouse):
         return inputs.watermarks
     advanced = wms.advance_watermarks(inputs.watermarks, wms.incremental_candidates(windows),
                                       "incremental", run_instant)
@@ -194,7 +198,7 @@ def backfill_load(inputs: LoadInputs, warehouse: Warehouse, start: dt.date, end:
     payloads = payloads.withColumn("batch_id", F.concat(
         F.lit(f"backfill {run_instant} "), F.col("chunk_start").cast("string"))).drop("chunk_start", "chunk_end")
     ingest_range(replace(inputs, feed_payloads=payloads), warehouse, run_instant)
-    gate_open = _publish_and_check(inputs, warehouse)
+    gate_open = publish_and_check(inputs, warehouse)
     if not (advance and gate_open):
         return inputs.watermarks
     sources = inputs.source_config

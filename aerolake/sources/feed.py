@@ -95,11 +95,12 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.regexp_replace(F.col("payload"), "^﻿", "")
-    # Spark's parser stops after the first value. Inside an object, anything
-    # behind that value breaks the syntax or hides the member after it.
-    wrapped = F.try_parse_json(F.concat(F.lit('{"text":'), text, F.lit(',"whole":true}')))
-    whole = F.try_variant_get(wrapped, "$.whole", "boolean")
-    parsed = payloads.withColumn("_json", F.when(whole, F.try_variant_get(wrapped, "$.text", "variant")))
+    # Spark's parser stops after the first value. The text stands in a list
+    # before its own hash: only a text of one whole value leaves the hash second.
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.try_variant_get(pair, "$[1]", "bigint") == mark
+    parsed = payloads.withColumn("_json", F.when(whole, F.try_variant_get(pair, "$[0]", "variant")))
     parsed = parsed.withColumn("_elements", F.try_variant_get("_json", "$", "array<variant>"))
     error = (F.when(F.col("payload").isNull(), "missing")
              .when(F.col("_json").isNull(), "invalid_json")

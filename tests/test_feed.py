@@ -182,14 +182,60 @@ def test_window_coverage_and_run_summary(spark, sources, catalog):
     assert summary.duplicates == 19 and summary.coverage_warnings == 4
 
 
+def test_client_errors_and_timeouts_of_long_windows(spark, sources, catalog):
+    """They neither failed for good nor were split, unless a load counts all errors."""
+    from aerolake.operators import feed_reports
+    span = (D(2026, 3, 1), D(2026, 3, 20))
+    fs = _staging(spark, [_payload(str(status), "air_quality_station_8", span, span, None, status=status)
+                          for status in (404, 0)], sources, catalog)
+    parts = (fs.with_source, fs.rejections, fs.accepted_elements, feed_reports.dedup_summary(fs.staged, fs.winners()),
+             feed_reports.window_coverage(fs.with_source, fs.staged))
+    counts = [(r.failed_fetches, r.split_events) for r in (
+        feed_reports.run_summary(*parts).first(), feed_reports.run_summary(*parts, all_errors=True).first())]
+    assert counts == [(0, 0), (1, 1)]
+
+
+def test_stagger_is_found_and_repaired(spark, sources, catalog):
+    """Twenty-six different times in a one-day request; PM10 stands first and temperature third in the catalog."""
+    from aerolake.operators import feed_reports
+    day = (D(2026, 3, 10),) * 2
+    times = [f"2026-03-10 {h:02d}:00:00" for h in range(1, 24)] + [f"2026-03-11 {h:02d}:00:00" for h in range(3)]
+    rows = [_payload("odd", "air_quality_station_8", day, day, json.dumps(
+                [_elem(t, "1", indicator=66 if i >= 20 else 21) for i, t in enumerate(times)])),
+            _payload("even", "air_quality_station_8", day, day, json.dumps([_elem(t, "1") for t in times[:23]]))]
+    fs = _staging(spark, rows, sources, catalog)
+    found = feed_reports.detect_stagger(fs.validated)
+    assert {(r.payload_id, r.distinct_times, r.expected_max, r.is_staggered) for r in found.collect()} == {
+        ("odd", 26, 24, True), ("even", 23, 24, False)}
+    moved = {(r.payload_id, r.ordinal): (r.observed_at, r.shift_hours)
+             for r in feed_reports.repair_stagger(fs.validated, found, fs.station_catalog).collect()}
+    assert moved["odd", 1] == (dt.datetime(2026, 3, 10, 0), 1)
+    assert moved["odd", 26] == (dt.datetime(2026, 3, 10, 23), 3)
+    assert moved["even", 1] == (dt.datetime(2026, 3, 10, 1), 0)
+
+
+def test_only_allowed_indicators_of_the_own_station_stay(spark, sources, catalog):
+    from aerolake.operators import feed_reports
+    day = (D(2026, 3, 10),) * 2
+    own = [_elem("2026-03-10 00:00:00", "1", indicator=i) for i in (7, 99, "33")]
+    rows = [_payload("own", "air_quality_station_8", day, day, json.dumps([*own, 5])),
+            _payload("foreign", "air_quality_station_8", day, day,
+                     json.dumps([*own, _elem("2026-03-10 00:00:00", "1", station=9)])),
+            _payload("pollen", "pollen_station_25", day, day, json.dumps(own))]
+    kept = feed_reports.filter_known_indicators(_staging(spark, rows, sources, catalog).elements)
+    assert sorted(tuple(r) for r in kept.collect()) == [("own", 1, 7, "pm10"), ("own", 3, 33, "temp")]
+
+
 def test_payload_text_is_one_json_value_and_last_repeat_counts(spark):
     # Deliberately damaged texts, made up for the test.
     texts = {"two_lists": '[{"value":1}][{"value":2}]', "junk": '[{"value":1}] junk', "closed": '[1]] x',
+             "member": '[{"value":1}],"x":1', "second": '[{"value":1}],"text":[{"value":2}]', "reopened": '[1],[2',
              "repeat": '[{"value":1,"value":"2"}]', "space": '[{"value":3}] \n'}
     rows = read_monitoring_json(spark.createDataFrame(list(texts.items()), "payload_id string, payload string"))
     found = {r.payload_id: (r.parse_error, r.value) for r in rows.collect()}
     assert found == {"two_lists": ("invalid_json", None), "junk": ("invalid_json", None),
-                     "closed": ("invalid_json", None), "repeat": (None, "2"), "space": (None, "3")}
+                     "closed": ("invalid_json", None), "member": ("invalid_json", None),
+                     "second": ("invalid_json", None), "reopened": ("invalid_json", None), "repeat": (None, "2"), "space": (None, "3")}
 
 
 def test_leap_seconds_are_no_times(spark):

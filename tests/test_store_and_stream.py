@@ -124,6 +124,14 @@ def test_stream_matches_batch_across_restart(spark, tmp_path):
     assert stream_wh.read("ingestion_audit").count() == audit
 
 
+def test_rejected_payloads_are_quarantined_once(spark, warehouse):
+    sources, catalog = _config(spark)
+    broken = _payloads(spark).withColumn("payload", F.lit("[1,"))
+    for _ in range(2):
+        loads.ingest_range(loads.LoadInputs(broken, sources, catalog), warehouse, T1)
+    assert sorted(r.payload_id for r in warehouse.read("quarantine").collect()) == ["new", "old"]
+
+
 def test_publishing_touched_days_equals_full_rebuild(spark, tmp_path):
     from aerolake.plans.star import StarSchema
     stations = spark.createDataFrame(
@@ -176,6 +184,35 @@ def test_day_scoped_relations_cover_only_those_days(spark, tmp_path):
     assert star.for_days(day2).relations()["fct_air_quality_hourly"].count() == 24
 
 
+def test_ledger_gives_the_verdict_of_a_full_check(spark, sf001, warehouse):
+    """Made-up faults on two days: a source type that is not accepted, an unknown station and repeated hours."""
+    from aerolake.operators import quality
+    from aerolake.plans.star import StarSchema
+    from aerolake.sources.tables import Tables
+    t = Tables(spark, sf001)
+    inputs = loads.LoadInputs(None, None, None, t.station_list, t.wind_sectors,
+                              measurements=t.measurements.where("observed_at >= '2025-10-20'"))
+    measurements = store.MeasurementStore(warehouse, inputs.measurements)
+
+    def gates():
+        loads.publish_and_check(inputs, warehouse)
+        whole = StarSchema(measurements.read(), t.station_list, t.wind_sectors).relations()
+        return ({r.check_name: r.violations for r in frame.collect()}
+                for frame in (warehouse.read("quality_gate"), quality.run_quality_gate(whole)))
+
+    first, expected = gates()
+    assert first == expected
+    bad = [("noise", 8, dt.datetime(2025, 11, 3, 4), 1), ("air_quality", 999999, dt.datetime(2025, 11, 3, 5), 1),
+           ("air_quality", 999999, dt.datetime(2025, 11, 4, 5, 30), 1), ("air_quality", 999999, dt.datetime(2025, 11, 4, 5), 1)]
+    batch = spark.createDataFrame([(*r[:3], r[3], "pm10", "PM10", 1.0, str(i), T0) for i, r in enumerate(bad)], RAW_DDL)
+    measurements.upsert(batch.drop("extracted_at"), T1)
+    warehouse.rewrite("touched_days", batch.select(F.to_date("observed_at").alias("observed_date")).distinct())
+    second, expected = gates()
+    assert second == expected
+    assert second["accepted_values:stage_measurements.source_type"] == 1
+    assert second["grain:fct_air_quality_hourly"] > first["grain:fct_air_quality_hourly"]
+
+
 def test_audit_rows_are_deterministic_and_appended_once(spark):
     summary = spark.createDataFrame(
         [("s1", 2, 0, 1, 1, 30, 20, 5, 5, 3, 0), ("s2", 1, 0, 0, 0, 10, 10, 0, 0, 0, 2)],
