@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.operators.ranges import MIN_SPLIT_DAYS
@@ -50,6 +50,15 @@ def span_days(start: str, end: str):
     return F.datediff(F.col(end), F.col(start)) + 1
 
 
+def failed_for_good(all_errors: bool = True) -> Column:
+    """Whether a payload has no text and its request was not split: the window
+    is too short or, with ``all_errors``, the client was at fault."""
+    final = span_days("fetch_start", "fetch_end") <= MIN_SPLIT_DAYS
+    if all_errors:
+        final |= F.col("http_status").between(400, 499)
+    return F.col("payload").isNull() & final
+
+
 def run_summary(payloads_with_source: DataFrame, rejections: DataFrame, accepted: DataFrame,
                 dedup: DataFrame, coverage: DataFrame,
                 keys: list[str] | None = None, all_errors: bool = False) -> DataFrame:
@@ -63,16 +72,14 @@ def run_summary(payloads_with_source: DataFrame, rejections: DataFrame, accepted
     """
     keys = keys or ["source_key"]
     p = payloads_with_source.filter(F.col("configured"))
-    fetch_days = span_days("fetch_start", "fetch_end")
-    server_error, final = F.col("http_status").between(500, 599), fetch_days <= MIN_SPLIT_DAYS
+    split = F.col("http_status").between(500, 599)
     if all_errors:
-        server_error |= F.col("http_status") == 0
-        final |= F.col("http_status").between(400, 499)
+        split |= F.col("http_status") == 0
     per_payload = p.groupBy(*keys).agg(
         F.count_distinct(F.struct("batch_seq", "requested_start", "requested_end"))
         .alias("windows_requested"),
-        F.count_if(F.col("payload").isNull() & final).alias("failed_fetches"),
-        F.count_if(server_error & (fetch_days > MIN_SPLIT_DAYS)).alias("split_events"))
+        F.count_if(failed_for_good(all_errors)).alias("failed_fetches"),
+        F.count_if(split & (span_days("fetch_start", "fetch_end") > MIN_SPLIT_DAYS)).alias("split_events"))
     rejected = (rejections.filter(F.col("reason").isin("invalid_json", "not_list", "invalid_rows",
                                                        "unknown_indicator"))
                 .groupBy(*keys).agg(F.count(F.lit(1)).alias("rejected_payloads")))

@@ -640,6 +640,24 @@ def reload_gaps(spark: SparkSession, root: str) -> DataFrame:
         DEFAULT_SERVICE_END, DEFAULT_SERVICE_INSTANT)
 
 
+def preview_service_load(spark: SparkSession, root: str) -> DataFrame:
+    """Per source, what loading the default range from the service would read, trim, reject and store."""
+    t, wh = _new_warehouse(spark, root, "preview_service_load")
+    with wh.scratch() as keep:
+        report = service_loads.preview_load(_load_inputs(t), t.excluded_dates, _recorded_service(t),
+                                            DEFAULT_SERVICE_START, DEFAULT_SERVICE_END, keep)
+        # One row per source; the answers do not outlive the run.
+        return spark.createDataFrame(report.toArrow())
+
+
+def service_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Replay three months from the service in 30-day chunks; return an audit row per source and chunk."""
+    t, wh = _new_warehouse(spark, root, "service_backfill")
+    return service_loads.backfill_from_service(
+        _load_inputs(t), t.excluded_dates, wh, _recorded_service(t), DEFAULT_BACKFILL_START, DEFAULT_SERVICE_END,
+        DEFAULT_TODAY, "service-backfill", DEFAULT_SERVICE_INSTANT)
+
+
 def reconcile_feed(spark: SparkSession, root: str) -> DataFrame:
     """Per station and day, how the stored readings differ from the delivered ones."""
     return reports.reconcile_feed(_feed(spark, root).winners(), _tables(spark, root).measurements)

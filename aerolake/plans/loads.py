@@ -12,6 +12,7 @@ repeatable.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
@@ -107,13 +108,15 @@ def _audit(fs: FeedStaging, created_at) -> DataFrame:
 
 def ingest_range(inputs: LoadInputs, warehouse: Warehouse, load_instant,
                  batch_seqs: list[int] | None = None,
-                 payload_filter=None, dry_run: bool = False) -> DataFrame:
+                 payload_filter=None, dry_run: bool = False,
+                 audit: Callable[[FeedStaging], DataFrame] | None = None) -> DataFrame:
     """Load the chosen payloads into the measurement table; return the table after
     the load (or, on a dry run, the per-source and code counts, writing nothing).
 
     The local days the load touched are added to the ``touched_days`` table,
     so marts can be rebuilt for those days only. Days stay there until marts
-    that include them are published and pass their checks.
+    that include them are published and pass their checks. ``audit`` makes the
+    audit rows of the staged payloads, by default one per batch and source.
     """
     payloads = inputs.feed_payloads
     if batch_seqs is not None:
@@ -138,10 +141,10 @@ def ingest_range(inputs: LoadInputs, warehouse: Warehouse, load_instant,
             rejected = rejected.join(known, ["batch_id", "payload_id", "reason"], "left_anti")
         warehouse.append("quarantine", rejected.withColumn(
             "quarantined_at", F.lit(load_instant).cast("timestamp")))
-        audit = _audit(fs, load_instant)
+        rows = audit(fs) if audit else _audit(fs, load_instant)
         if warehouse.exists("ingestion_audit"):
-            audit = st.append_new_audit(warehouse.read("ingestion_audit"), audit)
-        warehouse.append("ingestion_audit", audit)
+            rows = st.append_new_audit(warehouse.read("ingestion_audit"), rows)
+        warehouse.append("ingestion_audit", rows.select(*st.AUDIT_COLUMNS))
     return merged
 
 
