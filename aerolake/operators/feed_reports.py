@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolake.operators.feed_rows import NATURAL_KEY, PRECEDENCE
 from aerolake.operators.ranges import MIN_SPLIT_DAYS
 
 # The single-station loader's allow-list: indicator id -> code.
@@ -149,3 +150,21 @@ def filter_known_indicators(elements: DataFrame, allowed: dict[int, str] | None
     ok = ok.withColumn("indicator_id", F.col("indicator_int").try_cast("int"))
     return ok.join(allow, "indicator_id", "inner").select("payload_id", "ordinal", "indicator_id",
                                                           "indicator_code")
+
+
+def reading_revisions(staged: DataFrame) -> DataFrame:
+    """Readings that the feed delivered again with another value.
+
+    Deliveries of a natural key are compared in the order of their precedence;
+    a null equals only a null. ``last_value`` is what a load of all batches
+    stores.
+    """
+    order = F.struct(*PRECEDENCE, "payload_id")
+    before = Window.partitionBy(*NATURAL_KEY).orderBy(*PRECEDENCE, "payload_id")
+    revised = (F.row_number().over(before) > 1) & ~F.col("value_numeric").eqNullSafe(F.lag("value_numeric").over(before))
+    return (staged.select(*NATURAL_KEY, *PRECEDENCE, "payload_id", "value_numeric", revised.alias("revised"))
+            .groupBy(*NATURAL_KEY).agg(
+                F.count(F.lit(1)).alias("deliveries"), F.count_if("revised").alias("revisions"),
+                F.min_by("value_numeric", order).alias("first_value"), F.max_by("value_numeric", order).alias("last_value"),
+                F.max(F.when(F.col("revised"), F.col("batch_seq"))).alias("last_revised_seq"))
+            .filter("revisions > 0"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from aerolake.functions import calendar as cal
 from aerolake.functions.timestamps import feed_range_text, parse_feed_time
 from aerolake.operators import dimensions as dims
-from aerolake.operators import feed_reports, limits, marts, pivots, quality, ranges, reports, views, wind
+from aerolake.operators import air_index, feed_reports, limits, marts, pivots, quality, ranges, reports, views, wind
 from aerolake.operators import watermarks as wms
 from aerolake.operators import feed_rows as fr
 from aerolake.operators import sources as sources_ops
@@ -668,6 +668,18 @@ def limit_value_report(spark: SparkSession, root: str) -> DataFrame:
     return limits.limit_value_report(_tables(spark, root).measurements)
 
 
+def air_quality_index(spark: SparkSession, root: str) -> DataFrame:
+    """Index level and deciding pollutant of every station and hour."""
+    return air_index.air_quality_index(_tables(spark, root).measurements)
+
+
+def reading_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Readings that the feed corrected after first delivering them."""
+    revisions = feed_reports.reading_revisions(_feed(spark, root).staged)
+    return revisions.select("source_type", "station_id", "observed_at", "local_hour_occurrence", "indicator_code",
+                            "deliveries", "revisions", "first_value", "last_value", "last_revised_seq")
+
+
 def scan_csv(spark: SparkSession, root: str) -> DataFrame:
     """Export the station list as a headed CSV file and query it in place."""
     t = _tables(spark, root)

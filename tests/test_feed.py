@@ -242,3 +242,16 @@ def test_leap_seconds_are_no_times(spark):
     df = spark.createDataFrame([("2025-01-01 00:00:60",), ("2025-01-01 00:00:59",)], "t string")
     times = [r[0] for r in df.select(parse_feed_time(F.col("t"))).collect()]
     assert times == [None, dt.datetime(2025, 1, 1, 0, 0, 59)]
+
+
+def test_revisions_are_changes_between_deliveries(spark, sources, catalog):
+    from aerolake.operators import feed_reports
+    day, times = (D(2026, 3, 10),) * 2, [f"2026-03-10 0{h}:00:00" for h in range(4)]
+    # Same number in another spelling; changed; taken back; to null and on to a number.
+    deliveries = [("1,0", "2", "3", None), ("1.0", "2.5", "4", None), ("1", "2.5", "3", "5")]
+    rows = [_payload(f"p{seq}", "air_quality_station_8", day, day,
+                     json.dumps([_elem(t, v) for t, v in zip(times, values)]), batch_seq=seq)
+            for seq, values in enumerate(deliveries, 1)]
+    found = feed_reports.reading_revisions(_staging(spark, rows, sources, catalog).staged).collect()
+    assert {(r.observed_at.hour, r.deliveries, r.revisions, r.first_value, r.last_value, r.last_revised_seq)
+            for r in found} == {(1, 3, 1, 2.0, 2.5, 2), (2, 3, 2, 3.0, 3.0, 3), (3, 3, 1, None, 5.0, 3)}

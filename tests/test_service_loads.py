@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from aerolake.operators.air_index import air_quality_index
 from aerolake.operators.limits import limit_value_report
 from aerolake.operators.reports import reconcile_feed
 from aerolake.operators.store import MeasurementStore
@@ -115,3 +116,16 @@ def test_eight_hour_means_reach_over_midnight(spark):
     assert [tuple(r) for r in limit_value_report(table).collect()] == [(1, 2025, "o3", 2, 2, 200.0, 25, True)]
     short = table.where("observed_at >= timestamp_ntz'2025-06-01 02:00:00'")
     assert [r.valid_periods for r in limit_value_report(short).collect()] == [1]
+
+
+def test_index_takes_the_worst_pollutant(spark):
+    """Made-up hours: particulates at 45 count from the 18th hour on; ozone is on the same level once, and worse once."""
+    start = T(2025, 6, 1)
+    rows = [("air_quality", 1, start + dt.timedelta(hours=h), "pm10", 45.0) for h in range(20)]
+    rows += [("air_quality", 1, start + dt.timedelta(hours=h), "o3", v) for h, v in ((0, 50.0), (18, 130.0), (19, 381.0))]
+    rows += [("pollen", 1, start, "o3", 999.0), ("air_quality", 1, start, "o3", None), ("air_quality", 1, start, "co", 9.0)]
+    table = spark.createDataFrame(rows, "source_type string, station_id int, observed_at timestamp_ntz, "
+                                        "indicator_code string, value_numeric double")
+    assert sorted(tuple(r)[1:] for r in air_quality_index(table).collect()) == [
+        (start, 1, "good", "o3"), (T(2025, 6, 1, 17), 3, "moderate", "pm10"),
+        (T(2025, 6, 1, 18), 3, "moderate", "pm10"), (T(2025, 6, 1, 19), 6, "extremely poor", "o3")]
