@@ -517,9 +517,14 @@ def incremental_windows(spark: SparkSession, root: str) -> DataFrame:
                                    DEFAULT_TODAY)
 
 
-def advance_watermarks(spark: SparkSession, root: str) -> DataFrame:
-    """Incremental advance of every source with work, as of the default day."""
+def advance_watermarks(spark: SparkSession, root: str, checks_passed: bool = True) -> DataFrame:
+    """Incremental advance of every source with work, as of the default day.
+
+    Where the run's checks did not pass, the watermarks stay as they are.
+    """
     t = _tables(spark, root)
+    if not checks_passed:
+        return t.watermarks
     windows = wms.incremental_windows(wms.resolve_watermarks(t.source_config, t.watermarks),
                                       DEFAULT_TODAY)
     advanced = wms.advance_watermarks(t.watermarks, wms.incremental_candidates(windows),

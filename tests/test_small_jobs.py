@@ -96,7 +96,8 @@ def test_dry_run_counts_are_the_loaded_rows(spark, sf001):
 
 
 def test_backfill_audits_every_chunk_and_only_moves_watermarks_forward(spark, sf001, warehouse):
-    inputs = jobs._load_inputs(Tables(spark, sf001))
+    # The warehouse starts empty: the stored table has repeated hours, which would close the gate.
+    inputs = replace(jobs._load_inputs(Tables(spark, sf001)), measurements=None)
     old = {r.pipeline_name: r.watermark_date for r in inputs.watermarks.collect()}
     keys = [r.source_key for r in inputs.source_config.collect()]
     closed = loads.backfill_load(inputs, warehouse, D(2025, 9, 1), None, D(2025, 12, 31), RUN)
