@@ -32,12 +32,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def file_uri(spark: SparkSession, path: str) -> str:
-    """``path`` with its file system, for readers other than Spark."""
-    fs, hpath = _hadoop_fs(spark, path)
-    return fs.makeQualified(hpath).toString()
-
-
 def _delete_own(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this process created."""
     fs, hpath = _hadoop_fs(spark, path)
