@@ -18,8 +18,11 @@ from aerolake.llm.workspace import Workspace
 
 WINDOW = 35
 GRAM = 8
-# Counters in each of the sketch's two rows, for every counted gram of the corpus.
-COUNTERS_PER_GRAM = 64
+# The sketch has two rows of counters, each with so many for every counted gram of the corpus.
+COUNTERS_PER_GRAM = 16
+BLOCK = 1 << 22
+# Counters that a task raises before it hands them on.
+HELD = 1 << 21
 
 
 def _reduce_span(values: np.ndarray, span: int, pick: np.ufunc) -> np.ndarray:
@@ -88,24 +91,64 @@ def _gram_keys(rows: DataFrame, window: int) -> DataFrame:
 
 
 def _cells(gram: Column, width: int) -> list[Column]:
-    """The gram's counter in each row of the sketch."""
-    return [F.pmod(gram, F.lit(width)), F.pmod(F.xxhash64(gram), F.lit(width)) + width]
+    """The gram's counter in each row of the sketch, as in :func:`_partition_sketch`."""
+    half = F.shiftright(gram, 1)
+    return [F.pmod(half, F.lit(width)), F.pmod(half, F.lit(width - 1)) + width]
+
+
+def _partition_sketch(found: DataFrame, width: int) -> DataFrame:
+    """Blocks of each partition's own sketch: ``places`` are the counters to raise, each at most twice.
+
+    All grams are odd, so their last bit tells nothing. The rows have
+    ``width`` and ``width - 1`` counters, which have no common factor: grams
+    that meet in one row are no likelier to meet in the other.
+    """
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            half = np.asarray(batch.column("grams").flatten(), np.int64) >> 1
+            held += [half % width, half % (width - 1) + width]
+            size += 2 * len(half)
+            if size >= HELD:
+                yield _raised_counters(np.concatenate(held))
+                held, size = [], 0
+        if size:
+            yield _raised_counters(np.concatenate(held))
+
+    return map_batches(found.select("grams"), fill, "block long, places array<int>")
+
+
+def _raised_counters(cells: np.ndarray) -> pa.RecordBatch:
+    cells.sort()
+    # Two is all it takes to be repeated, so further ones need not be sent.
+    cells = cells[np.append([True, True], cells[2:] != cells[:-2])[:len(cells)]]
+    blocks, first = np.unique(cells // BLOCK, return_index=True)
+    places = pa.ListArray.from_arrays(pa.array(np.append(first, len(cells)).astype(np.int32)),
+                                      pa.array((cells % BLOCK).astype(np.int32)))
+    return pa.RecordBatch.from_arrays([pa.array(blocks), places], names=["block", "places"])
+
+
+def _merge_block(parts: pa.Table) -> pa.Table:
+    """Add up a block over all partitions: its counters that reach two."""
+    counters = np.bincount(pc.list_flatten(parts.column("places")).to_numpy(), minlength=BLOCK)
+    return pa.table({"cell": parts.column("block")[0].as_py() * BLOCK + np.flatnonzero(counters > 1)})
 
 
 def repeated_grams(work: Workspace, rows: DataFrame, window: int) -> DataFrame:
     """``row_key`` and ``grams``: the grams of each row that the sketch counts twice or more.
 
-    The count-min sketch is a table of counters, of which each task adds up
-    its own before they are merged; its width follows the corpus, and no task
-    holds all of it. It may count too much, never too little.
+    Each partition fills a count-min sketch of its own, and the sketches are
+    merged in blocks of :data:`BLOCK` counters. The number of blocks follows
+    the corpus, and no task holds more than one. The sketch may count too much,
+    never too little.
     """
     found = work.table(_gram_keys(rows, window))
     total = found.agg(F.coalesce(F.sum(F.size("grams")), F.lit(0))).first()[0]
     width = max(1024, COUNTERS_PER_GRAM * total)
     each = found.select("row_key", F.explode("grams").alias("gram"))
     # Written out, so that the joins below may split a gram that very many rows share.
-    sketch = work.table(each.select(F.explode(F.array(*_cells(F.col("gram"), width))).alias("cell"))
-                        .groupBy("cell").count().where("count > 1").select("cell"))
+    sketch = work.table(_partition_sketch(found, width).groupBy("block").applyInArrow(_merge_block, "cell long"))
     first, second = _cells(F.col("gram"), width)
     return work.result(
         each.join(sketch, first == sketch["cell"], "left_semi").join(sketch, second == sketch["cell"], "left_semi")

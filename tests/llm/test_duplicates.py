@@ -6,9 +6,13 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import functions as F
 
+from aerolake.llm import substring_dedup
 from aerolake.llm.components import connected_components
 from aerolake.llm.exact_dedup import group_duplicates
 from aerolake.llm.simhash_dedup import near_duplicates
@@ -140,3 +144,14 @@ def test_removal_keeps_columns_and_untouched_texts(odd_docs):
 def test_empty_tables(no_docs):
     for operator in (group_duplicates, near_duplicates, measure_repeats, remove_repeats):
         assert operator(no_docs).count() == 0
+
+
+def test_merged_sketches_count_every_repeat():
+    rng = np.random.default_rng(4)
+    parts = [rng.integers(0, 3 * substring_dedup.BLOCK, 4000) for _ in range(5)]
+    parts[1][:50], parts[3][:9] = parts[0][:50], parts[3][9]
+    sketches = pa.Table.from_batches([substring_dedup._raised_counters(p.copy()) for p in parts])
+    found = [cell for block in range(3) for cell in substring_dedup._merge_block(
+        sketches.filter(pc.equal(sketches["block"], block)))["cell"].to_pylist()]
+    counts = Counter(np.concatenate(parts).tolist())
+    assert found == sorted(cell for cell, n in counts.items() if n > 1) and len(found) > 50
