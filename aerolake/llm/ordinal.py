@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,18 +28,20 @@ class OrdinalModel:
 
 
 def fit(features: np.ndarray, grades: np.ndarray, levels: int, l2: float = 1e-3,
-        steps: int = 400, rate: float = 0.05) -> OrdinalModel:
+        steps: int = 400, rate: float = 0.05, weight: Sequence[float] | None = None) -> OrdinalModel:
     """Maximise the likelihood of ``grades`` (0 to ``levels`` - 1) with Adam.
 
     Thresholds stay in order because only the logarithms of their gaps are
-    free. Grades count alike in total, however rare. Without rows, all
-    weights are zero and every tail is small.
+    free. Each grade counts by its ``weight`` in total, however rare it is; by
+    default all count alike. Without rows, all weights are zero and every tail
+    is small.
     """
     n, width = features.shape
     free = np.concatenate([np.zeros(width), [0.0], np.zeros(max(levels - 2, 0))])
     if not n:
         return OrdinalModel(np.zeros(width), 3.0 + np.arange(levels - 1))
-    share = 1.0 / np.maximum(np.bincount(grades, minlength=levels), 1)[grades]
+    share = ((np.ones(levels) if weight is None else np.asarray(weight, float))
+             / np.maximum(np.bincount(grades, minlength=levels), 1))[grades]
     share /= share.sum()
     first, second = np.zeros_like(free), np.zeros_like(free)
     rows = np.arange(n)

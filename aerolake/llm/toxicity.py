@@ -21,6 +21,8 @@ BEGINNINGS = range(2, 9)
 PIECES = range(3, 6)
 # Features that each language contributes, the most telling first.
 PER_LANGUAGE = 200
+# What each grade counts in the fit. Clean texts count most, so that few of them are taken for toxic.
+GRADE_WEIGHTS = (4, 1, 1)
 # Words whose parts are held at once.
 BLOCK_WORDS = 1 << 15
 
@@ -161,24 +163,30 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> T
     """Learn from labelled documents, at most about ``per_class`` toxic and as many clean ones.
 
     Languages (``lang`` of ``docs``) share the sample evenly, and each brings
-    its own telling features. The labels tell toxic from clean only. Severity
-    comes from the texts: toxic ones that score above the median toxic text
-    are grade 2, the others grade 1, clean ones grade 0.
+    its own telling features. The labels tell toxic from clean only; how
+    severe a toxic text is comes from its words, see :func:`severity_grades`.
     """
     sample = texts_by_language(docs, labels, "toxic", per_class)
     words = split_words(sample["text"].combine_chunks().cast(pa.string()))
     return fit_words(words, np.asarray(sample["toxic"], np.int64), np.array(sample["lang"].to_pylist(), str))
 
 
+def severity_grades(features: SparseRows, toxic: np.ndarray) -> np.ndarray:
+    """Grade 0 for clean texts, 2 for toxic ones with more telling matter than the median toxic text, else 1.
+
+    The matter of a text is the plain sum of its features, before any weight is learned.
+    """
+    matter = features @ np.ones(features.shape[1])
+    usual = np.median(matter[toxic == 1]) if toxic.any() else 0
+    return toxic * (1 + (matter > usual))
+
+
 def fit_words(words: Words, toxic: np.ndarray, language: np.ndarray) -> ToxicityModel:
-    """:func:`fit_toxicity` on texts in hand."""
+    """:func:`fit_toxicity` on texts in hand; the thresholds of all grades are fitted together."""
     model = ToxicityModel(*telling_features(words, toxic, language), ordinal.OrdinalModel(np.zeros(0), np.zeros(2)))
     features = model.features(words)
-    binary = ordinal.fit(features, toxic, 2)
-    usual = np.median((features @ binary.weights)[toxic == 1]) if toxic.any() else 0
-    # Grade 2 begins at the median by definition, so only the first threshold is learned.
-    thresholds = np.array([binary.thresholds[0], max(binary.thresholds[0], usual)])
-    model.regression = ordinal.OrdinalModel(binary.weights, thresholds)
+    model.regression = ordinal.fit(features, severity_grades(features, toxic), len(GRADE_WEIGHTS), l2=1e-4,
+                                   weight=GRADE_WEIGHTS)
     return model
 
 

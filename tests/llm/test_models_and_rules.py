@@ -96,6 +96,38 @@ def test_toxic_texts_are_found_in_every_language(spark):
             assert len(right) >= 10 and np.mean(right) >= 0.9
 
 
+def test_severity_rises_with_the_amount_of_toxic_words():
+    # Made-up words: "zurb" and its forms stand for insults.
+    rng = random.Random(8)
+    counts = [0] * 200 + [1 + i % 10 for i in range(100)]
+    texts = [" ".join(rng.choices(["kari", "motu", "rika", "tumo"], k=60) + [f"zurb{rng.choice('aeiou')}"] * n) for n in counts]
+    toxic, held = np.array([int(n > 0) for n in counts]), np.arange(300) % 3 == 0
+    words = lambda rows: split_words(pa.array([texts[i] for i in np.flatnonzero(rows)]))
+    model = toxicity.fit_words(words(~held), toxic[~held], np.full((~held).sum(), "aa"))
+    tails, n = model.tails(words(held)), np.array(counts)[held]
+    assert model.regression.thresholds[0] < model.regression.thresholds[1]
+    assert ((tails[:, 0] > 0.5) == (n > 0)).all()
+    severity = tails.sum(1)
+    assert severity[n == 0].max() < severity[(n > 0) & (n < 4)].min() < severity[n > 8].min()
+
+
+def test_toxicity_features_match_a_plain_loop(odd_texts):
+    texts = pa.array(odd_texts)
+    words = split_words(texts)
+    toxic = np.array([int("idiot" in (t or "").lower() or "changed" in (t or "")) for t in odd_texts])
+    model = toxicity.fit_words(words, toxic, np.full(len(texts), "aa"))
+    strength = dict(zip(model.buckets.tolist(), model.strength))
+    weight = dict(zip(model.buckets.tolist(), model.regression.weights))
+    for i, text in enumerate(odd_texts):
+        counts = Counter()
+        for word, n in Counter(WORD.findall(text or "")).items():
+            for _, buckets in toxicity.word_features(toxicity.plain_words(pa.array([word]))):
+                for bucket in buckets.tolist():
+                    counts[bucket] += n
+        score = sum(np.log1p(n) * strength[b] * weight[b] for b, n in counts.items() if b in strength)
+        assert model.tails(split_words(texts[i:i + 1])) == pytest.approx(model.regression.tails(np.array([score])))
+
+
 def test_rare_languages_are_sampled_whole(spark):
     docs = spark.createDataFrame([(i, f"text {i}", "aa" if i > 4 else "bb" if i > 1 else None) for i in range(2000)],
                                  "doc_id long, text string, lang string")
