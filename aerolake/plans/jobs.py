@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from aerolake.functions import calendar as cal
 from aerolake.functions.timestamps import feed_range_text, parse_feed_time
 from aerolake.operators import dimensions as dims
-from aerolake.operators import air_index, feed_reports, limits, marts, pivots, quality, ranges, reports, views, wind
+from aerolake.operators import (
+    air_index, feed_reports, limits, marts, pivots, quality, ranges, reports, sensor_faults, views, wind,
+)
 from aerolake.operators import watermarks as wms
 from aerolake.operators import feed_rows as fr
 from aerolake.operators import sources as sources_ops
@@ -678,6 +680,11 @@ def air_quality_index(spark: SparkSession, root: str) -> DataFrame:
     return air_index.air_quality_index(_tables(spark, root).measurements)
 
 
+def sensor_fault_log(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of six hours or more in which a sensor was silent or stuck on one value."""
+    return sensor_faults.sensor_fault_log(_tables(spark, root).measurements)
+
+
 def reading_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Readings that the feed corrected after first delivering them."""
     revisions = feed_reports.reading_revisions(_feed(spark, root).staged)
