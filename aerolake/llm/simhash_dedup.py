@@ -74,6 +74,9 @@ def near_pairs(points: DataFrame, max_distance: int, groups: int = GROUPS) -> Da
     distance of d touches at most d groups, so near vectors share a grid cell
     on some ``groups - d`` of them. A pair is taken only in the first cell that
     it shares, hence once, and then checked bit by bit.
+
+    Spark judges the cells by the size of ``points``, of which they are many
+    times as many, so the join is told not to send them to every executor.
     """
     width = 64 // groups
     cells = []
@@ -90,7 +93,7 @@ def near_pairs(points: DataFrame, max_distance: int, groups: int = GROUPS) -> Da
     # Groups on which the pair agrees, up to the last chosen one: the first shared cell has no others.
     equal = sum((F.when(apart.bitwiseAND(F.lit(_signed(((1 << width) - 1) << (width * g)))) == 0, 1 << g).otherwise(0)
                  for g in range(groups)), F.lit(0))
-    return a.join(b, (F.col("a.chosen") == F.col("b.chosen")) & (F.col("a.cell") == F.col("b.cell"))
+    return a.join(b.hint("merge"), (F.col("a.chosen") == F.col("b.chosen")) & (F.col("a.cell") == F.col("b.cell"))
                   & (F.col("a.id") < F.col("b.id"))
                   & (F.bit_count(apart) <= max_distance)
                   & (F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= max_distance)

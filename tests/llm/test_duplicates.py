@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aerolake.llm import substring_dedup
 from aerolake.llm.components import connected_components
 from aerolake.llm.exact_dedup import group_duplicates
-from aerolake.llm.simhash_dedup import near_duplicates
+from aerolake.llm.simhash_dedup import near_duplicates, near_pairs
 from aerolake.llm.substring_dedup import measure_repeats, remove_repeats
 from aerolake.llm.workspace import Workspace
 
@@ -86,6 +86,15 @@ def test_near_duplicates_match_brute_force(odd_docs):
         (i, f"{prints[i]:016x}", groups[i]) for i in prints}
 
 
+def test_cells_are_never_broadcast(spark):
+    """The cells are 70 times as many as the points that Spark judges them by."""
+    points = spark.range(1000).select("id", F.xxhash64("id").alias("fingerprint"))
+    pairs = near_pairs(points, 4)
+    pairs.collect()
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_rows_without_ids_link_others(spark):
     """The middle text is near both outer ones, which are too far apart to link by themselves."""
     words = [f"w{i}" for i in range(400)]
