@@ -93,7 +93,9 @@ def near_pairs(points: DataFrame, max_distance: int, groups: int = GROUPS) -> Da
     # Groups on which the pair agrees, up to the last chosen one: the first shared cell has no others.
     equal = sum((F.when(apart.bitwiseAND(F.lit(_signed(((1 << width) - 1) << (width * g)))) == 0, 1 << g).otherwise(0)
                  for g in range(groups)), F.lit(0))
-    return a.join(b.hint("merge"), (F.col("a.chosen") == F.col("b.chosen")) & (F.col("a.cell") == F.col("b.cell"))
+    # ``upto`` follows from ``chosen``. As a key it gives both sides the same columns, so they share one shuffle.
+    return a.join(b.hint("merge"), (F.col("a.chosen") == F.col("b.chosen")) & (F.col("a.upto") == F.col("b.upto"))
+                  & (F.col("a.cell") == F.col("b.cell"))
                   & (F.col("a.id") < F.col("b.id"))
                   & (F.bit_count(apart) <= max_distance)
                   & (F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= max_distance)

@@ -86,13 +86,14 @@ def test_near_duplicates_match_brute_force(odd_docs):
         (i, f"{prints[i]:016x}", groups[i]) for i in prints}
 
 
-def test_cells_are_never_broadcast(spark):
+def test_cells_are_shuffled_once_and_never_broadcast(spark):
     """The cells are 70 times as many as the points that Spark judges them by."""
     points = spark.range(1000).select("id", F.xxhash64("id").alias("fingerprint"))
     pairs = near_pairs(points, 4)
     pairs.collect()
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert "ReusedExchange" in plan
 
 
 def test_rows_without_ids_link_others(spark):
