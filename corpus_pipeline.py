@@ -16,6 +16,9 @@ from aerolake.llm import exact_dedup, language_id, packing, simhash_dedup, subst
 from aerolake.llm.jobs import tokenizer_path
 from aerolake.llm.workspace import Workspace
 
+# A text in one language has about 0.9 of its probability in it, one half in another about 0.5.
+MIN_LANGUAGE_SCORE = 0.65
+
 
 def _free_name(docs: DataFrame, name: str) -> str:
     while name in docs.columns:
@@ -38,16 +41,19 @@ def _keep_one(spark: SparkSession, docs: DataFrame, choose: Callable[[DataFrame]
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language, those whose text has no letter, and name missing languages.
+    """Drop documents that are not clearly in one language, and name missing languages.
 
-    A null ``lang`` becomes the predicted one, and stays null if no document names its language.
+    Those are texts without a letter, texts that mix languages and texts that are like none of
+    the languages that documents name. A null ``lang`` becomes the predicted one. If no document
+    names its language, all texts with a letter stay, and ``lang`` stays null.
     """
     label = _free_name(docs, "lang_pred")
     score = _free_name(docs, f"{label}_score")
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify_languages(lettered, language_id.fit_network(docs), label, score)
+    clear = found.where((F.col(label) == language_id.UNKNOWN) | (F.col(score) >= MIN_LANGUAGE_SCORE))
     named = F.coalesce("lang", F.when(F.col(label) != language_id.UNKNOWN, F.col(label))).alias("lang")
-    return found.select(*(named if c == "lang" else F.col(f"`{c}`") for c in docs.columns))
+    return clear.select(*(named if c == "lang" else F.col(f"`{c}`") for c in docs.columns))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -50,3 +50,18 @@ def test_one_copy_of_a_repeated_row_reaches_packing(spark):
 def test_missing_languages_are_named(spark, odd_docs):
     kept = corpus_pipeline.keep_identified_languages(spark, odd_docs, "")
     assert odd_docs.where("lang is null").count() and not kept.where("lang is null").count()
+
+
+def test_texts_in_mixed_languages_are_dropped(spark):
+    """Two made-up languages, of different syllables; some texts are half in either."""
+    rng = random.Random(3)
+
+    def words(syllables: list[str], n: int) -> str:
+        return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(n))
+
+    first, second = ["ba", "ne", "ti"], ["ko", "ru", "vy"]
+    rows = [(i, words(s, 60), lang) for i, (s, lang) in enumerate([(first, "x"), (second, "y")] * 40)]
+    mixed = [(100 + i, f"{words(first, 30)} {words(second, 30)}", lang) for i, lang in enumerate(["x", "y", None])]
+    docs = spark.createDataFrame([*rows, *mixed], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == rows
