@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolake.operators.joins import cluster
+
 MIN_HOURS = 6
 SERIES = ["station_id", "indicator_code"]
 
@@ -20,11 +22,12 @@ def sensor_fault_log(measurements: DataFrame, min_hours: int = MIN_HOURS) -> Dat
     hours have the same value other than 0. A repeated clock hour counts once,
     with its greatest value. Missing hours are told from the hours around them,
     so no calendar is generated, and windows hold one row per hour of a series.
+    Readings are shuffled once, by series.
     """
     # Hours are numbered by wall clock, so none is skipped or repeated.
     number = F.datediff("observed_at", F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour("observed_at")
-    hourly = (measurements.filter("source_type = 'air_quality'")
-              .groupBy(*SERIES, number.alias("hour")).agg(F.max("value_numeric").alias("value")))
+    readings = measurements.filter("source_type = 'air_quality'").select(*SERIES, number.alias("hour"), "value_numeric")
+    hourly = cluster(readings, *SERIES).groupBy(*SERIES, "hour").agg(F.max("value_numeric").alias("value"))
     series = Window.partitionBy(*SERIES)
     ordered = series.orderBy("hour")
     valued = F.col("value").isNotNull()

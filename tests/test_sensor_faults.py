@@ -37,3 +37,12 @@ def test_stuck_values_end_at_gaps_and_zero_is_no_fault(spark):
 def test_repeated_hours_take_the_greatest_value(spark):
     assert _faults(spark, [(0, 5.0), (1, 5.0), (1, 4.0), (1.5, None), (2, 5.0)]) == [(0, 2, 3, "stuck", 5.0)]
     assert _faults(spark, [(h, 5.0) for h in range(9)], source="pollen") == []
+
+
+def test_readings_are_shuffled_once_in_partitions_that_stay(spark):
+    """Merged partitions would make a task's memory grow with the table."""
+    rows = [("air_quality", 1, "o3", START, 1.0)]
+    table = spark.createDataFrame(
+        rows, "source_type string, station_id int, indicator_code string, observed_at timestamp_ntz, value_numeric double")
+    plan = sensor_fault_log(table)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == plan.count("REPARTITION_BY_NUM") == 1
