@@ -15,6 +15,8 @@ from typing import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolake.operators.joins import cluster
+
 # Required columns per relation.
 NOT_NULL = {
     "raw": ["source_type", "station_id", "observed_at", "local_hour_occurrence", "indicator_code",
@@ -142,12 +144,17 @@ def check_relationships(relations: Mapping[str, DataFrame]) -> DataFrame:
     return _union([_without_dimension(_used_keys(relations, fact, []), relations, fact) for fact in FACTS])
 
 
+def _repeated(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys held by more than one row. Nearly all are single, so rows are not counted before the shuffle."""
+    return (cluster(df.select(*keys), *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences"))
+            .filter(F.col("occurrences") > 1))
+
+
 def check_grain(relations: Mapping[str, DataFrame]) -> DataFrame:
     frames = []
     for rel, keys in GRAINS.items():
         df = relations[rel]
-        rep = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences")).filter(
-            F.col("occurrences") > 1)
+        rep = _repeated(df, keys)
         text = F.concat_ws("|", *[_as_text(df, k) for k in keys])
         frames.append(rep.select(F.lit(f"grain:{rel}").alias("check_name"),
                                  text.alias("key_text"), "occurrences"))
@@ -165,7 +172,7 @@ def day_findings(relations: Mapping[str, DataFrame]) -> DataFrame:
     by = ["observed_date"]
     dated = {**relations, "raw": relations["raw"].withColumn("observed_date", F.to_date("observed_at"))}
     nulls = _null_counts(dated, [n for n in NOT_NULL if not n.startswith("dim_")], by)
-    repeated = [dated[rel].groupBy(*by, *keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    repeated = [_repeated(dated[rel], [*by, *keys])
                 .groupBy(*by).agg(F.count(F.lit(1)).alias("occurrences"))
                 .select(*by, F.lit(f"grain:{rel}").alias("check_name"), F.lit(None).cast("string").alias("value"),
                         "occurrences") for rel, keys in GRAINS.items()]

@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from aerolake.operators import dimensions as dims
-from aerolake.operators import marts, pivots, reports, wind
+from aerolake.operators import marts, pivots, quality, reports, wind
 from aerolake.operators.views import air_quality_hourly
 
 RAW_DDL = ("source_type string, station_id int, observed_at timestamp_ntz, "
@@ -135,3 +135,14 @@ def test_flagship_view_keeps_unseeded_stations(spark):
     assert one.all_loaded_indicators_have_complete_day_series is True
     other = [r for r in out if r.station_key == "air_quality:77"][0]
     assert other.station_id is None and other.wind_sector is None
+
+
+def test_repeated_keys_are_found_in_partitions_that_stay(spark):
+    """Merged partitions would make a task's memory grow with the table."""
+    tables = {name: spark.createDataFrame([(1,) * len(keys)] * 2 + [(2,) * len(keys)], ", ".join(f"{k} int" for k in keys))
+              for name, keys in quality.GRAINS.items()}
+    found = quality.check_grain(tables)
+    assert {(r.check_name, r.key_text, r.occurrences) for r in found.collect()} == {
+        (f"grain:{name}", "|".join("1" * len(keys)), 2) for name, keys in quality.GRAINS.items()}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == len(quality.GRAINS)
