@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
+from operator import or_
 from typing import Mapping
 
 from pyspark.sql import DataFrame, Window
@@ -171,6 +172,9 @@ def day_findings(relations: Mapping[str, DataFrame]) -> DataFrame:
     """
     by = ["observed_date"]
     dated = {**relations, "raw": relations["raw"].withColumn("observed_date", F.to_date("observed_at"))}
+    # Readings that lack nothing add nothing to the long view's counts, so they need not be joined to the fact.
+    lacking = reduce(or_, [F.col(c).isNull() for c in NOT_NULL["measurements_long"]])
+    dated["measurements_long"] = relations["measurements_long"].filter(lacking)
     nulls = _null_counts(dated, [n for n in NOT_NULL if not n.startswith("dim_")], by)
     repeated = [_repeated(dated[rel], [*by, *keys])
                 .groupBy(*by).agg(F.count(F.lit(1)).alias("occurrences"))
