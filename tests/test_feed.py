@@ -255,3 +255,15 @@ def test_revisions_are_changes_between_deliveries(spark, sources, catalog):
     found = feed_reports.reading_revisions(_staging(spark, rows, sources, catalog).staged).collect()
     assert {(r.observed_at.hour, r.deliveries, r.revisions, r.first_value, r.last_value, r.last_revised_seq)
             for r in found} == {(1, 3, 1, 2.0, 2.5, 2), (2, 3, 2, 3.0, 3.0, 3), (3, 3, 1, None, 5.0, 3)}
+
+
+def test_stored_winners_are_not_computed_again(spark, sources, catalog, warehouse):
+    element = {"measured": "2026-03-12 23:30:00", "value": "0,5", "station": 25, "indicator": 48}
+    rows = [_payload("a", "pollen_station_25", (D(2026, 3, 10), D(2026, 3, 12)), (D(2026, 3, 9), D(2026, 3, 13)),
+                     json.dumps([element]))]
+    fs = _staging(spark, rows, sources, catalog)
+    before = fs.winners().collect()
+    assert before[0].source_row_hash == fs.staged.first().source_row_hash
+    with warehouse.scratch() as keep:
+        assert fs.store_winners(keep).collect() == fs.winners().collect() == before
+        assert "max_by" not in fs.winners()._jdf.queryExecution().optimizedPlan().toString()
