@@ -13,7 +13,7 @@ import os
 from pyspark.sql import functions as F
 
 from aerolake.operators import store
-from aerolake.plans import loads
+from aerolake.plans import jobs, loads
 from aerolake.streaming import ingest as stream
 from aerolake.warehouse import Warehouse
 
@@ -253,3 +253,34 @@ def test_first_publish_with_touched_days_builds_whole_facts(spark, tmp_path):
     star = StarSchema(st.read_partitioned(), stations, sectors)
     star.publish(wh, register_views=False, touched_days=touched)
     assert star.fct_air_quality_hourly.count() == 3
+
+
+def test_touched_partitions_are_written_once(spark, tmp_path, monkeypatch):
+    """A table may be computed from itself without a second copy of its new rows."""
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "n int, part string")
+    table = wh.replace("t", rows, partition_by=["part"])
+    written = []
+    monkeypatch.setattr("aerolake.warehouse._delete_own", lambda spark, path: written.append(path))
+    changed = table.filter("part = 'a'").withColumn("n", F.col("n") + 10)
+    out = wh.rewrite("t", changed, partition_by=["part"], only_touched_partitions=True)
+    assert sorted(map(tuple, out.collect())) == [(2, "b"), (11, "a")] and not written
+
+
+def test_number_of_micro_batches_does_not_follow_the_files(spark, sf001, tmp_path, monkeypatch):
+    root = tmp_path / "tables"
+    root.mkdir()
+    for name in os.listdir(sf001):
+        if name != "feed_payloads.parquet":
+            (root / name).symlink_to(os.path.join(sf001, name))
+    payloads = spark.read.parquet(os.path.join(sf001, "feed_payloads.parquet"))
+    payloads.repartition(40).write.parquet(str(root / "feed_payloads.parquet"))
+    asked = {}
+
+    def ingest(spark, landing, schema, *args, files_per_trigger=1, **others):
+        asked.update(files=len(spark.read.parquet(landing).inputFiles()), each=files_per_trigger)
+
+    monkeypatch.setattr(jobs, "MICRO_BATCHES", 2)
+    monkeypatch.setattr(jobs.ingest_stream, "stream_ingest", ingest)
+    jobs.stream_ingest_payloads(spark, str(root))
+    assert asked["files"] > jobs.MICRO_BATCHES >= asked["files"] / asked["each"]
