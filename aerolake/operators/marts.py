@@ -161,7 +161,8 @@ def hourly_enriched(staged: DataFrame, clustered: bool = True) -> DataFrame:
     aq = air_quality_staged(staged)
     if clustered:
         aq = cluster_by_station_day(aq)
-    day = Window.partitionBy(*DAY_KEYS)
+    # The date comes first, so that rows leave in the order in which a table by day is written.
+    day = Window.partitionBy("observed_date", "station_key", "indicator_key")
     ordered = day.orderBy("observed_at", "local_hour_occurrence", "source_row_hash")
     enriched = (aq
                 .withColumn("measurements_in_day", F.count(F.lit(1)).over(day))

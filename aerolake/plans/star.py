@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from aerolake.operators import dimensions as dims
 from aerolake.operators import marts, views
-from aerolake.operators.joins import on_days
+from aerolake.operators.joins import cluster, on_days
 from aerolake.warehouse import Warehouse
 
 TABLES = ["dim_station", "dim_wind_direction", "dim_date", "dim_time_hour", "dim_indicator",
@@ -73,6 +73,14 @@ class StarSchema:
         return self._table("fct_air_quality_hourly",
                            lambda: marts.hourly_enriched(self.stage_measurements))
 
+    def _hourly_fact_by_day(self) -> DataFrame:
+        """The hourly fact with each day in one task, as its windows and its partitions both allow.
+
+        So it is shuffled once, and as raw readings, which are narrower than staged ones.
+        """
+        days = cluster(self.raw, F.to_date("observed_at"))
+        return marts.hourly_enriched(marts.stage_measurements(days), clustered=False)
+
     @property
     def fct_pollen_daily(self) -> DataFrame:
         return self._table("fct_pollen_daily", lambda: marts.pollen_daily(self.stage_measurements))
@@ -152,8 +160,9 @@ class StarSchema:
             if name.startswith("fct_"):
                 if days_star is None or not warehouse.exists(name):
                     # No earlier fact to patch: build it whole.
-                    stored = warehouse.replace(name, getattr(self, name),
-                                               partition_by=[FACT_PARTITION])
+                    hourly = name == "fct_air_quality_hourly"
+                    stored = warehouse.replace(name, self._hourly_fact_by_day() if hourly else getattr(self, name),
+                                               partition_by=[FACT_PARTITION], placed=hourly)
                 else:
                     stored = warehouse.rewrite(name, getattr(days_star, name),
                                                partition_by=[FACT_PARTITION],

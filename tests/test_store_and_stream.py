@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -213,6 +214,29 @@ def test_ledger_gives_the_verdict_of_a_full_check(spark, sf001, warehouse):
     assert second["grain:fct_air_quality_hourly"] > first["grain:fct_air_quality_hourly"]
 
 
+def _exchanges_of_last_write(spark, table):
+    """How many shuffles Spark planned for the last write into ``table``."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    written = [p for p in plans if "InsertIntoHadoopFsRelationCommand" in p and f"/{table}," in p]
+    return len(re.findall(r"^\W*Exchange \(\d+\)$", written[-1].split("== Initial Plan ==")[1], re.M))
+
+
+def test_a_whole_hourly_fact_is_shuffled_once(spark, sf001, tmp_path):
+    """For its windows and for its folders by day."""
+    from aerolake.plans.star import StarSchema
+    from aerolake.sources.tables import Tables
+    t = Tables(spark, sf001)
+    star = StarSchema(t.measurements, t.station_list, t.wind_sectors)
+    expected = star.fct_air_quality_hourly
+    wh = Warehouse(spark, str(tmp_path / "whole"))
+    StarSchema(t.measurements, t.station_list, t.wind_sectors).publish(wh, register_views=False)
+    assert _exchanges_of_last_write(spark, "fct_air_quality_hourly") == 1
+    stored = wh.read_as("fct_air_quality_hourly", expected)
+    assert stored.exceptAll(expected).isEmpty() and stored.count() == expected.count()
+
+
 def test_audit_rows_are_deterministic_and_appended_once(spark):
     summary = spark.createDataFrame(
         [("s1", 2, 0, 1, 1, 30, 20, 5, 5, 3, 0), ("s2", 1, 0, 0, 0, 10, 10, 0, 0, 0, 2)],
