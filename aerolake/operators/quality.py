@@ -16,7 +16,8 @@ from typing import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolake.operators.joins import cluster
+from aerolake.operators.joins import broadcast_if_small, cluster
+from aerolake.operators.views import measurements_long
 
 # Required columns per relation.
 NOT_NULL = {
@@ -162,6 +163,19 @@ def check_grain(relations: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def _incomplete_long_rows(relations: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows of the long view that lack a required column.
+
+    All these columns come from the staged reading, so only incomplete readings
+    and the fact rows that share their hashes are joined.
+    """
+    lacking = reduce(or_, [F.col(c).isNull() for c in NOT_NULL["measurements_long"]])
+    staged = relations["stage_measurements"].filter(lacking)
+    hashes = broadcast_if_small(staged.select("source_row_hash"))
+    fact = relations["fct_air_quality_hourly"].join(hashes, "source_row_hash", "left_semi")
+    return measurements_long(staged, relations["dim_station"], relations["dim_indicator"], fact)
+
+
 def day_findings(relations: Mapping[str, DataFrame]) -> DataFrame:
     """What the checks of facts, views and raw rows find on each day.
 
@@ -172,9 +186,7 @@ def day_findings(relations: Mapping[str, DataFrame]) -> DataFrame:
     """
     by = ["observed_date"]
     dated = {**relations, "raw": relations["raw"].withColumn("observed_date", F.to_date("observed_at"))}
-    # Readings that lack nothing add nothing to the long view's counts, so they need not be joined to the fact.
-    lacking = reduce(or_, [F.col(c).isNull() for c in NOT_NULL["measurements_long"]])
-    dated["measurements_long"] = relations["measurements_long"].filter(lacking)
+    dated["measurements_long"] = _incomplete_long_rows(relations)
     nulls = _null_counts(dated, [n for n in NOT_NULL if not n.startswith("dim_")], by)
     repeated = [_repeated(dated[rel], [*by, *keys])
                 .groupBy(*by).agg(F.count(F.lit(1)).alias("occurrences"))

@@ -237,6 +237,29 @@ def test_a_whole_hourly_fact_is_shuffled_once(spark, sf001, tmp_path):
     assert stored.exceptAll(expected).isEmpty() and stored.count() == expected.count()
 
 
+def test_nulls_of_the_long_view_are_counted_without_joining_all_readings(spark):
+    """Made-up readings, of which one lacks its station and shares its hash with another."""
+    from aerolake.operators import quality
+    from aerolake.plans.star import StarSchema
+    stations = spark.createDataFrame([], "station_key string, source_type string, station_id int, station_name string, "
+                                     "city_name string, station_type string, station_code string, "
+                                     "is_default_station boolean")
+    sectors = spark.createDataFrame([], "sector_id int, sector_code string, sector_name string, min_degree double, "
+                                    "max_degree double, wraps_around boolean")
+    rows = [(station, dt.datetime(2025, 1, 1, hour), value)
+            for station, hour, value in ((8, 1, "same"), (None, 2, "same"), (8, 3, "other"))]
+    raw = spark.createDataFrame([("air_quality", s, at, 1, "pm10", "PM10", 1.0, h, T0) for s, at, h in rows], RAW_DDL)
+    relations = StarSchema(raw, stations, sectors).relations()
+    findings = quality.day_findings(relations)
+    long_view = F.col("check_name").startswith("not_null:measurements_long.")
+    found = {r.check_name: r.occurrences for r in findings.where(long_view).collect() if r.occurrences}
+    whole = {r.check_name: r.violations for r in quality.check_not_null(relations).where(long_view).collect() if r.violations}
+    assert found == whole == {"not_null:measurements_long.station_key": 2}
+    # Facts are cut to the hashes of incomplete readings before they are shuffled.
+    assert re.search(r"BroadcastHashJoin \[source_row_hash#\d+\], \[source_row_hash#\d+\], LeftSemi",
+                     findings._jdf.queryExecution().executedPlan().toString())
+
+
 def test_audit_rows_are_deterministic_and_appended_once(spark):
     summary = spark.createDataFrame(
         [("s1", 2, 0, 1, 1, 30, 20, 5, 5, 3, 0), ("s2", 1, 0, 0, 0, 10, 10, 0, 0, 0, 2)],
